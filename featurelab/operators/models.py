@@ -189,11 +189,12 @@ class QDAClassifier:
 
     Fitting needs one grouped aggregate (counts, means and covariances per
     class); scoring is column arithmetic.  A singular class covariance raises
-    unless ``shrinkage`` > 0 blends it towards its diagonal.
+    unless ``reg_param`` > 0 blends each covariance with the identity,
+    ``(1 - r) S + r I`` (meant for standardised features).
     """
 
-    def __init__(self, features: Sequence[str], label: str, shrinkage: float = 0.0):
-        self.features, self.label, self.shrinkage = list(features), label, shrinkage
+    def __init__(self, features: Sequence[str], label: str, reg_param: float = 0.0):
+        self.features, self.label, self.reg_param = list(features), label, reg_param
 
     def fit(self, df: DataFrame) -> "QDAModel":
         f, d = self.features, len(self.features)
@@ -210,11 +211,11 @@ class QDAClassifier:
             for i, j in itertools.combinations_with_replacement(range(d), 2):
                 v = r[f"c{i}_{j}"]
                 cov[i, j] = cov[j, i] = np.nan if v is None else v
-            if self.shrinkage > 0:
-                cov = (1 - self.shrinkage) * cov + self.shrinkage * np.diag(np.diag(cov))
+            if self.reg_param > 0:
+                cov = (1 - self.reg_param) * cov + self.reg_param * np.eye(d)
             sign, logdet = (0.0, 0.0) if np.isnan(cov).any() else np.linalg.slogdet(cov)
             if sign <= 0 or np.linalg.cond(cov) > 1e12:
-                raise ValueError(f"covariance of class {r['_k']!r} is singular; set shrinkage")
+                raise ValueError(f"covariance of class {r['_k']!r} is singular; set reg_param")
             classes.append((r["_k"], math.log(r["n"] / total), mu, np.linalg.inv(cov), logdet))
         return QDAModel(self.features, classes)
 
@@ -265,9 +266,9 @@ class KNNClassifier:
     """
 
     def __init__(self, features: Sequence[str], label: str, id_col: str, k: int = 5,
-                 cell_rows: float = 8.0):
+                 cell_rows: float = 8.0, grid_dims: int = 4):
         self.features, self.label, self.id_col, self.k = list(features), label, id_col, k
-        self.cell_rows = cell_rows
+        self.cell_rows, self.grid_dims = cell_rows, grid_dims
 
     def fit(self, df: DataFrame) -> "KNNModel":
         return KNNModel(self, df)
@@ -284,11 +285,22 @@ class KNNModel:
             aggs += [F.min(f"_f{i}").alias(f"mn{i}"), F.max(f"_f{i}").alias(f"mx{i}")]
         self.stats = self.train.agg(*aggs).first()
 
-    def _width0(self) -> float:
+    def _grid(self) -> list[int]:
+        """The widest ``grid_dims`` features: cells are cut on these only.
+
+        Any row closer than w differs by less than w in every coordinate, so
+        probing neighbouring cells of a subset of the axes stays exact while
+        keeping the probe count at 3^grid_dims.
+        """
         d, s = len(self.est.features), self.stats
-        ranges = [max(float(s[f"mx{i}"] - s[f"mn{i}"]), 1e-9) for i in range(d)]
+        ranges = [float(s[f"mx{i}"] - s[f"mn{i}"]) for i in range(d)]
+        return sorted(sorted(range(d), key=lambda i: -ranges[i])[: self.est.grid_dims])
+
+    def _width0(self, dims: list[int]) -> float:
+        s = self.stats
+        ranges = [max(float(s[f"mx{i}"] - s[f"mn{i}"]), 1e-9) for i in dims]
         volume = math.prod(ranges)
-        return max((volume * self.est.cell_rows / max(s["n"], 1)) ** (1.0 / d), 1e-9)
+        return max((volume * self.est.cell_rows / max(s["n"], 1)) ** (1.0 / len(dims)), 1e-9)
 
     def neighbours(self, queries: DataFrame, qid: str) -> DataFrame:
         """(query id, rank 1..k, training id, label, distance) of each query's k nearest rows."""
@@ -311,17 +323,19 @@ class KNNModel:
         span = [max(float(s[f"mx{i}"]), float(qs[f"mx{i}"])) - min(float(s[f"mn{i}"]), float(qs[f"mn{i}"]))
                 for i in range(d)]
         diag = math.sqrt(sum(v * v for v in span))
-        w = self._width0()
+        dims = self._grid()
+        w = self._width0(dims)
         settled, pending = [], q
         while True:
             last = w > diag + 1e-9
             cells_t = merged.withColumn("_cell", F.array(*[F.floor(F.col(f"_f{i}") / w).cast("long")
-                                                            for i in range(d)]))
+                                                            for i in dims]))
             probe = pending.withColumn("_c", F.array(*[F.floor(F.col(f"_q{i}") / w).cast("long")
-                                                       for i in range(d)]))
-            for i in range(d):
-                probe = probe.withColumn(f"_o{i}", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))))
-            probe = probe.withColumn("_cell", F.array(*[F.col("_c")[i] + F.col(f"_o{i}") for i in range(d)]))
+                                                       for i in dims]))
+            for j in range(len(dims)):
+                probe = probe.withColumn(f"_o{j}", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))))
+            probe = probe.withColumn("_cell", F.array(*[F.col("_c")[j] + F.col(f"_o{j}")
+                                                        for j in range(len(dims))]))
             dist = F.sqrt(sum((F.col(f"_q{i}") - F.col(f"_f{i}")) ** 2 for i in range(d)))
             cand = (probe.join(cells_t, "_cell", "inner")
                     .select("_qid", dist.alias("_d"), F.explode("_ids").alias("_m"))

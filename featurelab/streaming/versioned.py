@@ -1,0 +1,43 @@
+"""A table kept as numbered Parquet versions on any Hadoop-compatible file system."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class VersionedTable:
+    """Versions ``<root>/v<number>``; a version counts once its ``_SUCCESS`` marker exists."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        return jvm, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def versions(self) -> list[int]:
+        jvm, fs = self._fs()
+        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        if not fs.exists(root):
+            return []
+        out = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("v") and name[1:].isdigit():
+                marker = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}/_SUCCESS")
+                if fs.exists(marker):
+                    out.append(int(name[1:]))
+        return sorted(out)
+
+    def path(self, version: int) -> str:
+        return f"{self.root}/v{version:010d}"
+
+    def latest(self, before: int | None = None) -> DataFrame | None:
+        """The newest complete version (older than ``before`` when given), or None."""
+        vs = [v for v in self.versions() if before is None or v < before]
+        return self.spark.read.parquet(self.path(vs[-1])) if vs else None
+
+    def write(self, version: int, df: DataFrame) -> DataFrame:
+        df.write.mode("overwrite").parquet(self.path(version))
+        return self.spark.read.parquet(self.path(version))
