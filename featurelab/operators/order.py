@@ -1,10 +1,11 @@
 """Ordered computations that must not gather rows into one task.
 
 A bare ``Window.orderBy`` without a partition moves every row to one task.
-:func:`global_rank` instead range-partitions on the order key, numbers rows
-inside each range and adds the counts of earlier ranges, so the sort is
-distributed and only one small count per range reaches the offset step.
-The result is exact whenever the order key (with its tie-break) is unique.
+:func:`global_rank` instead cuts the order key into ranges at fixed split
+points, numbers rows inside each range and adds the counts of earlier
+ranges, so the sort is distributed and only one small count per range
+reaches the offset step.  The result is exact whenever the order key (with
+its tie-break) is unique.
 """
 
 from __future__ import annotations
@@ -16,31 +17,53 @@ from pyspark.sql import functions as F
 
 from featurelab.functions.exprs import col_of
 
-_LOCAL_BITS = 33
+def _split_points(df: DataFrame, keys: Sequence[str], n_ranges: int, total: int) -> list[tuple]:
+    """Approximate range bounds of the composite key from a bounded random sample."""
+    target = n_ranges * 64
+    frac = min(1.0, target / max(total, 1))
+    rows = [tuple(r) for r in df.select(*[col_of(k) for k in keys]).sample(False, frac, seed=17).collect()]
+    rows = sorted(r for r in rows if all(v is not None and v == v for v in r))
+    if not rows:
+        return []
+    bounds = []
+    for i in range(1, n_ranges):
+        b = rows[min(len(rows) - 1, (len(rows) * i) // n_ranges)]
+        if not bounds or b > bounds[-1]:
+            bounds.append(b)
+    return bounds
 
 
-def global_rank(df: DataFrame, order_by: Sequence[str | Column], group_by: Sequence[str] = (),
+def global_rank(df: DataFrame, order_by: Sequence[str], group_by: Sequence[str] = (),
                 out: str = "rank", num_ranges: int | None = None) -> DataFrame:
     """Add ``out`` = 1-based position of each row in ``order_by`` order (within ``group_by``).
 
-    Ties are broken only by the columns given, so pass a unique tie-break
-    column last for a repeatable rank.
+    Split points of the composite key are drawn once from a bounded sample
+    and fixed as literals; rows are numbered inside each range by a window
+    partitioned on the range, and the counts of earlier ranges are added.
+    Every step is deterministic, so recomputing a lost partition gives the
+    same ranks.  Ties are broken only by the columns given, so pass a unique
+    tie-break column last.  Key columns must not be NULL.
     """
     spark = df.sparkSession
     n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [col_of(c) for c in group_by] + [col_of(c) for c in order_by]
-    ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-              .withColumn("_mid", F.monotonically_increasing_id()))
-    ranged = ranged.withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS)).withColumn(
-        "_loc", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
-    counts = ranged.groupBy("_pid", *group_by).agg(
-        F.count(F.lit(1)).alias("_cnt"), F.min("_loc").alias("_start"))
-    w = Window.partitionBy(*group_by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", *group_by, "_start",
-                            F.coalesce(F.sum("_cnt").over(w), F.lit(0)).alias("_off"))
-    return (ranged.join(offsets, ["_pid", *group_by], "inner")
-            .withColumn(out, (F.col("_off") + F.col("_loc") - F.col("_start") + 1).cast("long"))
-            .drop("_mid", "_pid", "_loc", "_start", "_off"))
+    keys = list(group_by) + list(order_by)
+    total = df.count()
+    bounds = _split_points(df, keys, n, total) if total else []
+    types = {f.name: f.dataType for f in df.schema.fields}
+    key = F.struct(*[col_of(k).alias(f"k{i}") for i, k in enumerate(keys)])
+    bucket = F.lit(0)
+    for b in bounds:
+        lit = F.struct(*[F.lit(v).cast(types[k]).alias(f"k{i}") for i, (k, v) in enumerate(zip(keys, b))])
+        bucket = bucket + F.when(key >= lit, F.lit(1)).otherwise(F.lit(0))
+    bucketed = df.withColumn("_b", bucket)
+    w = Window.partitionBy("_b", *group_by).orderBy(*[col_of(c) for c in order_by])
+    numbered = bucketed.withColumn("_rn", F.row_number().over(w))
+    counts = bucketed.groupBy("_b", *group_by).agg(F.count(F.lit(1)).alias("_cnt"))
+    wo = Window.partitionBy(*group_by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_b", *group_by, F.coalesce(F.sum("_cnt").over(wo), F.lit(0)).alias("_off"))
+    return (numbered.join(offsets, ["_b", *group_by], "inner")
+            .withColumn(out, (F.col("_off") + F.col("_rn")).cast("long"))
+            .drop("_b", "_rn", "_off"))
 
 
 def rank_by(df: DataFrame, metric: str, out: str = "rank", ties: Sequence[str] = (),

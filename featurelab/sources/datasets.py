@@ -59,3 +59,15 @@ def load_dataset(spark: SparkSession, data_dir: str, name: str,
 def dataset_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned rows of the passenger data set."""
     return load_dataset(spark, data_dir, "passenger")[0]
+
+
+DATASET_LOAD_SQL = """
+SELECT passenger_id, pclass, sex, age, sibsp, embarked, parch, fare, who, adult_male, deck, embark_town, alone,
+       "class", survived
+FROM passenger
+WHERE passenger_id IS NOT NULL AND pclass IS NOT NULL AND sex IS NOT NULL AND age IS NOT NULL
+  AND sibsp IS NOT NULL AND parch IS NOT NULL AND fare IS NOT NULL AND embarked IS NOT NULL
+  AND "class" IS NOT NULL AND who IS NOT NULL AND adult_male IS NOT NULL AND deck IS NOT NULL
+  AND embark_town IS NOT NULL AND alone IS NOT NULL AND survived IS NOT NULL AND alive IS NOT NULL
+  AND NOT isnan(age) AND NOT isnan(fare)
+"""
