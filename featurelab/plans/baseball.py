@@ -412,3 +412,28 @@ FROM form h JOIN form a ON a.game_id = h.game_id AND a.away_team = 1 AND a.rn =
 JOIN lab l ON l.game_id = h.game_id
 WHERE h.home_team = 1 AND h.rn = 1
 """
+
+
+def rolling_batting_average_job(spark: SparkSession, data_dir: str, out_dir: str, days: int = DAYS) -> DataFrame:
+    """The rolling average as one entry point: read, keep the joined input on disk, run the
+    saved pipeline stage, show previews, and write the result.
+
+    The batter-game input is persisted to disk because both previews and the
+    stage read it; the stage is saved and reloaded from ``out_dir`` so the
+    same computation can be rerun with another ``days``.
+    """
+    from pyspark import StorageLevel
+    from pyspark.ml import Pipeline, PipelineModel
+
+    from featurelab.operators.stages import RollingRate
+
+    b = batter_games(spark, data_dir).persist(StorageLevel.DISK_ONLY)
+    b.createOrReplaceTempView("batter_game")
+    b.orderBy("batter", "game_id").show(25)
+    model = Pipeline(stages=[RollingRate(days=days)]).fit(b)
+    model.write().overwrite().save(os.path.join(out_dir, "pipeline"))
+    result = PipelineModel.load(os.path.join(out_dir, "pipeline")).transform(b)
+    result.orderBy("batter", "game_id").show(25)
+    materialize(result, os.path.join(out_dir, "rolling"))
+    b.unpersist()
+    return spark.read.parquet(os.path.join(out_dir, "rolling"))
