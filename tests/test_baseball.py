@@ -7,7 +7,7 @@ import pytest
 from featurelab.plans import baseball as bb
 from featurelab.plans import validation as va
 
-from conftest import compare_with_sql
+from helpers import compare_with_sql
 
 CASES = [
     (bb.batter_game_dates, bb.BATTER_GAME_DATES_SQL),
