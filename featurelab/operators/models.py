@@ -266,7 +266,7 @@ class KNNClassifier:
     """
 
     def __init__(self, features: Sequence[str], label: str, id_col: str, k: int = 5,
-                 cell_rows: float = 8.0, grid_dims: int = 4):
+                 cell_rows: float = 2.0, grid_dims: int = 4):
         self.features, self.label, self.id_col, self.k = list(features), label, id_col, k
         self.cell_rows, self.grid_dims = cell_rows, grid_dims
 
@@ -325,6 +325,10 @@ class KNNModel:
         diag = math.sqrt(sum(v * v for v in span))
         dims = self._grid()
         w = self._width0(dims)
+        spark = q.sparkSession
+        from featurelab.sources.sinks import fresh_folder
+
+        scratch = fresh_folder(spark, "knn")
         settled, pending = [], q
         while True:
             last = w > diag + 1e-9
@@ -344,11 +348,14 @@ class KNNModel:
             top = cand.withColumn("_rank", F.row_number().over(wq)).where(F.col("_rank") <= k)
             kth = top.groupBy("_qid").agg(F.count(F.lit(1)).alias("_m"), F.max("_d").alias("_dk"))
             ok = kth.where(((F.col("_m") >= k) & (F.col("_dk") < w)) | F.lit(last)).select("_qid")
-            done = top.join(ok, "_qid", "left_semi")
-            settled.append(done)
+            # written tables cut the lineage between rounds (recomputation stays exact)
+            round_dir = f"{scratch}/round{len(settled)}"
+            top.join(ok, "_qid", "left_semi").write.mode("overwrite").parquet(f"{round_dir}/settled")
+            settled.append(spark.read.parquet(f"{round_dir}/settled"))
             if last:
                 break
-            pending = pending.join(ok, "_qid", "left_anti")
+            pending.join(ok, "_qid", "left_anti").write.mode("overwrite").parquet(f"{round_dir}/pending")
+            pending = spark.read.parquet(f"{round_dir}/pending")
             if pending.limit(1).count() == 0:
                 break
             w *= 2
