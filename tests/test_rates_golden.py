@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from featurelab.operators import rates
 from featurelab.operators.stages import RollingRate
 
+# made-up entity-event rows that hit each edge of the 100-day frame
 ROWS = [
     (1, 1, dt.date(2011, 1, 1), 1, 4),
     (1, 2, dt.date(2011, 4, 11), 2, 4),

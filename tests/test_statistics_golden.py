@@ -10,6 +10,7 @@ from featurelab.operators import association as asc
 from featurelab.operators import profile, significance
 from featurelab.operators.response import Axis, decile_mean_diff, mean_diff
 
+# a made-up twelve-row table whose statistics were worked out by hand and with NumPy
 X = [0, 1, 2, 3, 5, 7, 9, 11, 13, 15, 19, 20]
 Z = [4, 1, 7, 3, 9, 6, 12, 8, 15, 11, 21, 17]
 A = ["p", "p", "p", "p", "q", "p", "q", "q", "r", "q", "r", "r"]
@@ -54,7 +55,7 @@ def test_decile_mean_diff(small):
     assert close(r["msd"], 99.440278) and close(r["wmsd"], 11.321528)
 
 
-def test_target_rate_reference_options(spark, small):
+def test_target_rate_historical_options(spark, small):
     from pyspark.sql import functions as F
 
     t = small.withColumn("t", (F.col("y") == 0).cast("int"))
