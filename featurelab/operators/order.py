@@ -77,3 +77,16 @@ def rank_by(df: DataFrame, metric: str, out: str = "rank", ties: Sequence[str] =
     key = key.asc_nulls_last() if ascending else key.desc_nulls_last()
     w = Window.partitionBy(*partition_by).orderBy(key, *[col_of(t).asc() for t in ties])
     return df.withColumn(out, F.row_number().over(w).cast("int"))
+
+
+def preview(df: DataFrame, order_by: Sequence[str], n: int = 25) -> DataFrame:
+    """The first ``n`` rows in ``order_by`` order (a top-k sort, not a full sort)."""
+    return df.orderBy(*[col_of(c) for c in order_by]).limit(n)
+
+
+def stack_results(*tables: DataFrame) -> DataFrame:
+    """Union of result tables by column name; a column absent from a table becomes NULL."""
+    out = tables[0]
+    for t in tables[1:]:
+        out = out.unionByName(t, allowMissingColumns=True)
+    return out

@@ -44,3 +44,13 @@ def test_trailing_window_plan_has_no_self_join_or_python(spark, sf001):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("SortMergeJoin") + plan.count("BroadcastHashJoin") <= 3
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_preview_and_stack(spark):
+    from featurelab.operators.order import preview, stack_results
+
+    df = spark.createDataFrame([(i, i % 3) for i in range(40)], "a long, b long")
+    assert [r["a"] for r in preview(df, ["b", "a"], 5).collect()] == [0, 3, 6, 9, 12]
+    other = spark.createDataFrame([(1.5,)], "c double")
+    s = stack_results(df.limit(2), other)
+    assert s.columns == ["a", "b", "c"] and s.count() == 3
