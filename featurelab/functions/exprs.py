@@ -64,18 +64,6 @@ def as_level(c: str | Column) -> Column:
     return F.coalesce(col_of(c).cast("string"), F.lit("0"))
 
 
-def nan_to_null(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
-    """Replace NaN by NULL in floating columns, so every undefined value is NULL."""
-    cols = set(columns) if columns is not None else None
-    exprs = []
-    for f in df.schema.fields:
-        c = col_of(f.name)
-        if isinstance(f.dataType, (T.FloatType, T.DoubleType)) and (cols is None or f.name in cols):
-            c = F.when(F.isnan(c), F.lit(None).cast(f.dataType)).otherwise(c).alias(f.name)
-        exprs.append(c)
-    return df.select(*exprs)
-
-
 def is_numeric(dtype: T.DataType) -> bool:
     return isinstance(dtype, T.NumericType)
 

@@ -45,8 +45,7 @@ def pearson_pairs(df: DataFrame, columns: Sequence[str],
     pairs = list(pairs or unordered_pairs(columns))
     mom = _pair_moments(df, pairs)
     r = F.when((F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
-               F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
-    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+               F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))))
     return mom.select(F.col("x").alias("predictor_1"), F.col("y").alias("predictor_2"),
                       F.col("n").cast("long").alias("n"), r.alias("r"))
 
@@ -90,7 +89,8 @@ def chi_square(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """χ², φ² and (2 × 2 tables with all cells) Yates' χ² of each pair of categorical columns.
 
     χ² = n (Σ O² / (R C) − 1) over occurring cells, which accounts for empty
-    cells without materialising them.  A one-level side gives χ² = 0.
+    cells without materialising them.  A one-level side gives χ² = 0, and rounding
+    never makes χ² negative.
     """
     cells = contingency_cells(df, pairs)
     rows = cells.groupBy("pid", "va").agg(F.sum("O").alias("row_total"))
@@ -106,7 +106,7 @@ def chi_square(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
         F.sum(F.pow(F.col("O"), 2) / (F.col("row_total") * F.col("col_total"))).alias("q"),
         F.sum(yates_term).alias("yates"))
     chi2 = F.when((F.col("r") <= 1) | (F.col("c") <= 1), F.lit(0.0)).otherwise(
-        F.col("n") * (F.col("q") - 1))
+        F.greatest(F.lit(0.0), F.col("n") * (F.col("q") - 1)))
     yates = F.when((F.col("r") == 2) & (F.col("c") == 2) & (F.col("cells") == 4), F.col("yates"))
     spark = df.sparkSession
     names = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)],

@@ -107,13 +107,6 @@ def _assemble(features: Sequence[str], out: str = "features") -> VectorAssembler
 # MLlib classifiers
 
 
-def _binary_output(pred: DataFrame, keep: Sequence[str], label: str) -> DataFrame:
-    prob = vector_to_array("probability")[1]
-    return pred.select(*keep, col_of(label).alias(label),
-                       F.when(prob > 0.5, 1).otherwise(0).cast("int").alias("predicted"),
-                       prob.alias("probability"))
-
-
 def fit_random_forest(train: DataFrame, features: Sequence[str], label: str, num_trees: int = 100,
                       max_depth: int = 10, seed: int = SEED):
     rf = RandomForestClassifier(featuresCol="features", labelCol="_label", numTrees=num_trees,

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from featurelab.functions.exprs import col_of
 
+
 def _split_points(df: DataFrame, keys: Sequence[str], n_ranges: int, total: int) -> list[tuple]:
     """Approximate range bounds of the composite key from a bounded random sample."""
     target = n_ranges * 64
@@ -33,11 +34,29 @@ def _split_points(df: DataFrame, keys: Sequence[str], n_ranges: int, total: int)
     return bounds
 
 
+def _range_of(key: Column, bounds: Sequence[tuple], types: Sequence) -> Column:
+    """Number of bounds at or below ``key``, by binary search over the sorted bounds."""
+    if not bounds:
+        return F.lit(0)
+    table = F.array(*[F.struct(*[F.lit(v).cast(t).alias(f"k{i}") for i, (t, v) in enumerate(zip(types, b))])
+                      for b in bounds])
+
+    def halve(s, _):
+        middle = F.floor((s["low"] + s["high"]) / 2).cast("int")
+        above = F.coalesce(F.get(table, middle) <= key, F.lit(False))
+        return F.struct(F.when(above, middle + 1).otherwise(s["low"]).alias("low"),
+                        F.when(above, s["high"]).otherwise(middle).alias("high"))
+
+    start = F.struct(F.lit(0).alias("low"), F.lit(len(bounds)).alias("high"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(len(bounds).bit_length())), start, halve, lambda s: s["low"])
+
+
 def global_rank(df: DataFrame, order_by: Sequence[str], group_by: Sequence[str] = (),
-                out: str = "rank", num_ranges: int | None = None) -> DataFrame:
+                out: str = "rank", num_ranges: int | None = None, weight: str | None = None) -> DataFrame:
     """Add ``out`` = 1-based position of each row in ``order_by`` order (within ``group_by``).
 
-    Split points of the composite key are drawn once from a bounded sample
+    With ``weight``, a row stands for that many equal rows and gets the last one's
+    position.  Split points of the composite key are drawn once from a bounded sample
     and fixed as literals; rows are numbered inside each range by a window
     partitioned on the range, and the counts of earlier ranges are added.
     Every step is deterministic, so recomputing a lost partition gives the
@@ -49,16 +68,12 @@ def global_rank(df: DataFrame, order_by: Sequence[str], group_by: Sequence[str]
     keys = list(group_by) + list(order_by)
     total = df.count()
     bounds = _split_points(df, keys, n, total) if total else []
-    types = {f.name: f.dataType for f in df.schema.fields}
     key = F.struct(*[col_of(k).alias(f"k{i}") for i, k in enumerate(keys)])
-    bucket = F.lit(0)
-    for b in bounds:
-        lit = F.struct(*[F.lit(v).cast(types[k]).alias(f"k{i}") for i, (k, v) in enumerate(zip(keys, b))])
-        bucket = bucket + F.when(key >= lit, F.lit(1)).otherwise(F.lit(0))
-    bucketed = df.withColumn("_b", bucket)
+    bucketed = df.withColumn("_b", _range_of(key, bounds, [df.schema[k].dataType for k in keys]))
+    amount = col_of(weight) if weight else F.lit(1)
     w = Window.partitionBy("_b", *group_by).orderBy(*[col_of(c) for c in order_by])
-    numbered = bucketed.withColumn("_rn", F.row_number().over(w))
-    counts = bucketed.groupBy("_b", *group_by).agg(F.count(F.lit(1)).alias("_cnt"))
+    numbered = bucketed.withColumn("_rn", F.sum(amount).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    counts = bucketed.groupBy("_b", *group_by).agg(F.sum(amount).alias("_cnt"))
     wo = Window.partitionBy(*group_by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_b", *group_by, F.coalesce(F.sum("_cnt").over(wo), F.lit(0)).alias("_off"))
     return (numbered.join(offsets, ["_b", *group_by], "inner")

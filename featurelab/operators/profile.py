@@ -7,7 +7,6 @@ two order statistics each quantile needs, so no task holds a whole column.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -76,32 +75,29 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
     With sorted values v_0..v_(n-1): h = p(n - 1), j = floor(h) and the quantile
     is v_j + (h - j)(v_(j+1) - v_j).  Output: the group columns, ``column_name``
     and one column per probability (named by ``names``, default ``q<p>``).
-    NULLs are skipped; a group without values is absent.
+    NULLs are skipped.  A column without values gives NULLs; with ``group_by``, a group
+    without values is absent.  Equal values are counted first, so a frequent value costs
+    no more than a rare one.
     """
     names = list(names or [f"q{int(round(p * 100))}" for p in probs])
     keys = list(group_by) + ["column_name"]
-    long = melt(df, columns, keep=group_by).where(F.col("value").isNotNull())
-    counts = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    ranked = global_rank(long, ["value"], group_by=keys, out="_r")
-    # 0-based positions j and j + 1 needed by each probability, as column expressions of n
-    picks, aggs = [], []
-    nm1 = (F.col("_n") - 1).cast("double")
-    for i, p in enumerate(probs):
-        h = F.lit(float(p)) * nm1
-        j = F.floor(h).cast("long")
-        picks += [F.col("_r") == j + 1, F.col("_r") == j + 2]
-        aggs += [F.max(F.when(F.col("_r") == j + 1, F.col("value"))).alias(f"_lo{i}"),
-                 F.max(F.when(F.col("_r") == j + 2, F.col("value"))).alias(f"_hi{i}"),
-                 F.first(h - j).alias(f"_fr{i}")]
-    cond = picks[0]
-    for c in picks[1:]:
-        cond = cond | c
-    needed = ranked.join(counts, keys, "inner").where(cond)
-    agg = needed.groupBy(*keys).agg(*aggs)
-    out = [F.when((F.col(f"_fr{i}") == 0) | F.col(f"_hi{i}").isNull(), F.col(f"_lo{i}"))
-           .otherwise(F.col(f"_lo{i}") + F.col(f"_fr{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}")))
-           .alias(n) for i, n in enumerate(names)]
-    return agg.select(*keys, *out)
+    values = (melt(df, columns, keep=group_by).where(F.col("value").isNotNull())
+              .groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_n")))
+    counts = values.groupBy(*keys).agg(F.sum("_n").alias("_all"))
+    ranked = global_rank(values, ["value"], group_by=keys, out="_upto", weight="_n").join(counts, keys)
+    aggs, out = [], []
+    for i, (p, name) in enumerate(zip(probs, names)):
+        h = F.lit(float(p)) * (F.col("_all") - 1)
+        j = F.floor(h)
+        at = lambda place: F.max(F.when((F.col("_upto") >= place) & (F.col("_upto") - F.col("_n") < place), F.col("value")))
+        aggs += [at(j + 1).alias(f"_lo{i}"), at(j + 2).alias(f"_hi{i}"), F.max(h - j).alias(f"_fr{i}")]
+        low, high, part = F.col(f"_lo{i}"), F.col(f"_hi{i}"), F.col(f"_fr{i}")
+        out.append(F.when((part == 0) | high.isNull(), low).otherwise(low + part * (high - low)).alias(name))
+    found = ranked.groupBy(*keys).agg(*aggs).select(*keys, *out)
+    if group_by:
+        return found
+    every = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return every.join(found, "column_name", "left")
 
 
 def approx_quantiles(df: DataFrame, columns: Sequence[str] | dict[str, Column],
@@ -147,9 +143,3 @@ def levels(df: DataFrame, column: str) -> DataFrame:
     """Distinct values of a column, sorted as strings."""
     return df.select(col_of(column).cast("string").alias(column)).distinct().orderBy(column)
 
-
-def quantile_position(p: float, n: int) -> tuple[int, float]:
-    """(j, h - j) for the p-quantile of n sorted values."""
-    h = p * (n - 1)
-    j = math.floor(h)
-    return j, h - j

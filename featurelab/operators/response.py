@@ -122,7 +122,7 @@ def cell_count_k(table: CellTable) -> DataFrame:
         fixed.append((g, k1, k2))
     kf = spark.createDataFrame(fixed, "gid int, _k1 int, _k2 int")
     return kf.join(obs, "gid", "left").select(
-        "gid", (F.coalesce("_k1", "_l1") * F.coalesce("_k2", "_l2")).cast("int").alias("K"))
+        "gid", (F.coalesce("_k1", "_l1").cast("long") * F.coalesce("_k2", "_l2")).alias("K"))
 
 
 def score_cells(cells: DataFrame, totals: DataFrame, ks: DataFrame, bin_mean: str = "response",

@@ -285,10 +285,10 @@ def build_matchup_table(pitching: DataFrame, game: DataFrame, boxscore: DataFram
 
 
 def matchup_training_table(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                           write: bool = False) -> DataFrame:
+                           write: bool = True) -> DataFrame:
     """One row per game: both teams' pitching measures, the date and the home-win label.
 
-    With ``write`` (or an ``out_dir``) the table is written ordered by game id,
+    Unless ``write`` is off and no ``out_dir`` is given, the table is written ordered by game id,
     replacing an earlier one, and read back.
     """
     table = build_matchup_table(distinct_pitching_rows(spark, data_dir),

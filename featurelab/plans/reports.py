@@ -15,7 +15,7 @@ from featurelab.operators.order import rank_by
 from featurelab.operators.prepare import complete_cases
 from featurelab.operators.response import Axis, decile_mean_diff, mean_diff
 from featurelab.plans.baseball import MATCHUP_NAMES, build_matchup_table, distinct_pitching_rows
-from featurelab.plans.modeling import FLOWER_FEATURES, compare_classifiers
+from featurelab.plans.modeling import FLOWER_FEATURES, compare_classifiers, varying_features
 from featurelab.sources.datasets import load_dataset
 from featurelab.sources.sinks import fresh_folder, materialize, write_report
 from featurelab.sources.tables import read_table
@@ -94,7 +94,7 @@ def rank_pairs(df: DataFrame, response: str, continuous: list[str], categorical:
 
 
 def passenger_predictor_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                               write: bool = False) -> DataFrame:
+                               write: bool = True) -> DataFrame:
     """Per passenger predictor: role, logistic z and p, forest importance and survival scores."""
     df = complete_cases(read_table(spark, data_dir, "passenger"),
                         ["pclass", "sex", "age", "sibsp", "parch", "fare", "survived"])
@@ -108,7 +108,7 @@ def passenger_predictor_report(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def predictor_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                      write: bool = False) -> DataFrame:
+                      write: bool = True) -> DataFrame:
     """Car predictors of mpg ranked by weighted mean-of-response score."""
     cont = ["cylinders", "displacement", "horsepower", "weight", "acceleration"]
     cat = ["origin", "name"]
@@ -122,7 +122,7 @@ def predictor_ranking(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def predictor_pair_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                           write: bool = False) -> DataFrame:
+                           write: bool = True) -> DataFrame:
     """Every pair of passenger predictors scored by survival over joint cells, ranked per pair kind."""
     cont, cat = ["age", "fare"], ["sex", "pclass", "embarked", "who"]
     df = complete_cases(read_table(spark, data_dir, "passenger"), cont + cat + ["survived"])
@@ -211,6 +211,8 @@ def outcome_model_study(spark: SparkSession, data_dir: str, out_dir: str | None
     sections["forest_importance"] = models.forest_importance(split, preds, "HomeTeamWins")
     acc = compare_classifiers(train, split.where(F.col("split") == "test"), preds, "HomeTeamWins", "game_id")
     sections["model_accuracy"] = acc
+    sections["qda_features"] = spark.createDataFrame(
+        [(f,) for f in varying_features(train, preds, "HomeTeamWins")], "feature string")
     write_report(sections, os.path.join(out_dir, "report"))
     return spark.read.parquet(os.path.join(out_dir, "report", "model_accuracy"))
 

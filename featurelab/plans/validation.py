@@ -54,7 +54,7 @@ def pitching_problems(pitching: DataFrame, game: DataFrame) -> DataFrame:
 
 
 def team_pitching_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                             write: bool = False) -> DataFrame:
+                             write: bool = True) -> DataFrame:
     """Games whose pitching rows are incomplete or inconsistent, with the first problem found."""
     problems = pitching_problems(read_table(spark, data_dir, "team_pitching_counts"),
                                  read_table(spark, data_dir, "game"))
@@ -110,10 +110,10 @@ def validate_batter_rows(batter_counts: DataFrame, game: DataFrame) -> DataFrame
 
 
 def batter_counts_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                             write: bool = False) -> DataFrame:
+                             write: bool = True) -> DataFrame:
     """Quarantined distinct batter rows with the reason they fail.
 
-    With ``write`` (or an ``out_dir``) the clean rows, the quarantined rows and
+    Unless ``write`` is off and no ``out_dir`` is given, the clean rows, the quarantined rows and
     a one-row count of dropped exact repeats are written as tables.
     """
     bc = read_table(spark, data_dir, "batter_counts")

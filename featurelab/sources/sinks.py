@@ -22,10 +22,6 @@ def materialize(df: DataFrame, target: str, if_absent: bool = False, fmt: str =
     return target
 
 
-def read_materialized(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(fmt).load(target)
-
-
 def export_delimited(df: DataFrame, path: str, order_by: list[str] | None = None,
                      sep: str = "\t") -> str:
     """Write rows as delimited text with a header line and ``NULL`` for nulls.

@@ -1,63 +1,49 @@
-"""Idempotent merges of daily batches into lifetime and annual batting-average tables.
+"""Idempotent merges of newly arrived rows into lifetime and annual batting averages.
 
-Each merge remembers the distinct rows already applied, so applying a batch
-twice (or batches out of order) leaves the tables unchanged.
+The store keeps partial sums by arrival date. Exact repeats of a row carry the same
+arrival time, so they fall on the same date. Merging replaces the sums of the dates in
+the batch and reads no other, so it costs as much as the batch, and merging a date again
+or in another order changes nothing.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelab.operators import rates
-from featurelab.sources.schemas import SCHEMAS
-from featurelab.streaming.versioned import VersionedTable
-
-
-def merge_batch(spark: SparkSession, batch: DataFrame, version: int, game: DataFrame,
-                applied: VersionedTable, lifetime: VersionedTable, annual: VersionedTable) -> None:
-    """Apply one batch: add its not-yet-applied distinct rows to both tables."""
-    cols = SCHEMAS["batter_counts"].fieldNames()
-    new = batch.select(*cols).distinct()
-    seen = applied.latest(before=version)
-    fresh = new if seen is None else new.subtract(seen)
-    applied.write(version, new if seen is None else seen.unionByName(fresh))
-    add_life = rates.lifetime_rate(fresh, "batter", "hit", "at_bat", "hits", "at_bats", "hist_avg")
-    dated = rates.attach_event_date(fresh, game)
-    add_year = rates.annual_rate(dated, "batter", "local_date", "hit", "at_bat", year_out="game_year",
-                                 num_out="hits", den_out="at_bats", rate_out="annual_avg")
-    for table, keys, add in ((lifetime, ["batter"], add_life), (annual, ["batter", "game_year"], add_year)):
-        old = table.latest(before=version)
-        both = add if old is None else old.unionByName(add)
-        merged = (both.groupBy(*keys).agg(F.sum("hits").alias("hits"), F.sum("at_bats").alias("at_bats"))
-                  .withColumn(add.columns[-1], F.try_divide(F.col("hits").cast("double"),
-                                                            F.col("at_bats").cast("double"))))
-        table.write(version, merged.select(*add.columns))
-
-
-def merge_daily_batches(spark: SparkSession, batter_counts: DataFrame, game: DataFrame, out_dir: str,
-                        days_per_merge: int = 1, repeat_first: bool = True) -> DataFrame:
-    """Apply the rows grouped by arrival date, in date order, and return the lifetime table.
-
-    ``days_per_merge`` merges that many consecutive arrival dates per step;
-    with ``repeat_first`` the first step is applied twice to show that a rerun
-    changes nothing.
+from featurelab.functions.exprs import ratio
+
+SUMS = "arrival_sums"
+SCHEMA = "batter long, known_game boolean, game_year int, hits long, at_bats long, arrived date"
+
+
+def merge_arrivals(batch: DataFrame, game: DataFrame, out_dir: str) -> None:
+    """Merge all rows of one or more arrival dates into the store in ``out_dir``.
+
+    Each date in ``batch`` must be complete: its earlier sums are replaced.
     """
-    day = F.to_date("loaded_at")
-    bounds = batter_counts.agg(F.min(day).alias("a"), F.max(day).alias("b")).first()
-    applied, lifetime, annual = (VersionedTable(spark, f"{out_dir}/{n}") for n in ("applied", "lifetime", "annual"))
-    if bounds["a"] is None:
-        return spark.createDataFrame([], "batter long, hits long, at_bats long, hist_avg double")
-    first = bounds["a"]
-    n_days = (bounds["b"] - first).days + 1
-    version = 0
-    steps = list(range(0, n_days, days_per_merge))
-    if repeat_first and steps:
-        steps = [steps[0]] + steps
-    for start in steps:
-        lo = F.date_add(F.lit(first), start)
-        hi = F.date_add(F.lit(first), start + days_per_merge)
-        batch = batter_counts.where((day >= lo) & (day < hi))
-        merge_batch(spark, batch, version, game, applied, lifetime, annual)
-        version += 1
-    return lifetime.latest()
+    games = game.select("game_id", F.year("local_date").alias("game_year"), F.lit(True).alias("known_game"))
+    rows = batch.distinct().where("at_bat > 0").withColumn("arrived", F.to_date("loaded_at")).join(games, "game_id", "left")
+    sums = rows.groupBy("arrived", "batter", F.coalesce("known_game", F.lit(False)).alias("known_game"), "game_year").agg(
+        F.sum("hit").cast("long").alias("hits"), F.sum("at_bat").cast("long").alias("at_bats"))
+    (sums.repartition("arrived").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("arrived").parquet(os.path.join(out_dir, SUMS)))
+
+
+def _total(spark: SparkSession, out_dir: str, keys: list[str], rate: str, known_games: bool) -> DataFrame:
+    sums = spark.read.schema(SCHEMA).parquet(os.path.join(out_dir, SUMS))
+    sums = sums.where("known_game") if known_games else sums
+    return (sums.groupBy(*keys).agg(F.sum("hits").alias("hits"), F.sum("at_bats").alias("at_bats"))
+            .withColumn(rate, ratio("hits", "at_bats")))
+
+
+def lifetime_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each batter's hits, at-bats and average over all merged rows."""
+    return _total(spark, out_dir, ["batter"], "hist_avg", known_games=False)
+
+
+def annual_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The same by calendar year of the game, over rows whose game is known."""
+    return _total(spark, out_dir, ["batter", "game_year"], "annual_avg", known_games=True)
