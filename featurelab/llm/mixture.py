@@ -97,15 +97,16 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), total: float = 1.
               .withColumn("n_slots", F.round(F.col("target") * F.col("n_blocks") / F.col("source_size")).cast("long"))
               .withColumn("first_slot", F.coalesce(F.sum("n_slots").over(before), F.lit(0)))
               .withColumn("all_slots", F.sum("n_slots").over(Window.partitionBy())).where("n_slots > 0"))
-    step = F.lit(SLOTS_AT_ONCE)
+    step, tasks = F.lit(SLOTS_AT_ONCE), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slots = (demand.withColumn("from", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_slots") - 1, step.cast("long"))))
-             .repartition("key", "from")
+             .repartition(tasks, "key", "from")
              .withColumn("turn", F.explode(F.sequence("from", F.least(F.col("from") + step, "n_slots") - 1)))
              .withColumn("pass", F.floor(F.col("turn") / F.col("n_blocks")))
              .withColumn("block", permuted(F.col("turn") % F.col("n_blocks"), F.col("n_blocks"),
                                            F.lit(seed), F.col("key"), F.col("pass")))
              .withColumn("place", permuted(F.col("first_slot") + F.col("turn"), F.col("all_slots"), F.lit(seed))))
-    mixed = slots.join(blocks, ["key", "block"]).select(
+    # The few rows above become as many slots as there are blocks, so neither side may be broadcast.
+    mixed = slots.join(blocks.hint("merge"), ["key", "block"]).select(
         F.floor(F.col("place") / shard_blocks).alias("out_shard"), (F.col("place") % shard_blocks).alias("slot"),
         "source", "pass", "pieces")
     members = keyed.join(small_side(sources.select("key", "source_size", "target")), "key").drop("key")
