@@ -146,7 +146,7 @@ def categorical_mean_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean-of-response scores of categorical passenger predictors of survival."""
     cats = ["sex", "embarked", "who", "class", "deck"]
     scores = mean_diff(_passenger(spark, data_dir), "survived", [[Axis(c, "cat")] for c in cats])
-    return scores.select("predictor", "n_rows", F.col("K").alias("categories"), "msd", "wmsd")
+    return scores.select("predictor", "n_rows", F.col("K").cast("int").alias("categories"), "msd", "wmsd")
 
 
 def decile_mean_diff_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +163,7 @@ def target_rate_diff(spark: SparkSession, data_dir: str, target: int = 0) -> Dat
                        .otherwise(binary_label("survived", target)))
     scores = mean_diff(df, "_target", [[Axis(c, "cat")] for c in cats])
     return scores.select("predictor", F.lit(target).cast("int").alias("target"),
-                         F.col("K").alias("categories"), "msd", "wmsd")
+                         F.col("K").cast("int").alias("categories"), "msd", "wmsd")
 
 
 def con_con_mean_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,7 +182,7 @@ def con_cat_mean_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = mean_diff(_car(spark, data_dir), "mpg",
                        [[Axis(a, "bin", "sturges"), Axis(b, "cat")] for a, b in pairs],
                        label_cols=["continuous", "categorical"])
-    return scores.select("continuous", "categorical", "n_rows", F.col("K").alias("cells"), "msd", "wmsd")
+    return scores.select("continuous", "categorical", "n_rows", F.col("K").cast("int").alias("cells"), "msd", "wmsd")
 
 
 def cat_cat_mean_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,7 +191,7 @@ def cat_cat_mean_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = mean_diff(_passenger(spark, data_dir), "survived",
                        [[Axis(a, "cat"), Axis(b, "cat")] for a, b in pairs],
                        label_cols=["predictor_1", "predictor_2"])
-    return scores.select("predictor_1", "predictor_2", "n_rows", F.col("K").alias("cells"), "msd", "wmsd")
+    return scores.select("predictor_1", "predictor_2", "n_rows", F.col("K").cast("int").alias("cells"), "msd", "wmsd")
 
 
 # ---------------------------------------------------------------------------
