@@ -437,3 +437,44 @@ def rolling_batting_average_job(spark: SparkSession, data_dir: str, out_dir: str
     materialize(result, os.path.join(out_dir, "rolling"))
     b.unpersist()
     return spark.read.parquet(os.path.join(out_dir, "rolling"))
+
+
+def lineup_form_features(spark: SparkSession, data_dir: str, out_dir: str | None = None, days: int = DAYS) -> DataFrame:
+    """Per dated game and side: batters in the lineup, those with a trailing average, and its mean.
+
+    The table replaces an earlier one in ``out_dir`` and is read back.
+    """
+    out_dir = out_dir or fresh_folder(spark, "lineup_form_features")
+    b = batter_games(spark, data_dir)
+    form = rates.rolling_rate(b, "batter", "local_date", "hit", "at_bat", days, event="game_id", out="rolling_ba")
+    lineups = b.select("game_id", "team_id", "batter").distinct().join(
+        form.select("batter", "game_id", "rolling_ba"), ["batter", "game_id"], "left")
+    lineups = lineups.groupBy("game_id", "team_id").agg(
+        F.count("*").alias("batters"), F.count("rolling_ba").alias("rated"), F.avg("rolling_ba").alias("form"))
+    materialize(lineups, os.path.join(out_dir, "lineups"))
+    lineups = spark.read.parquet(os.path.join(out_dir, "lineups"))
+    out = read_table(spark, data_dir, "game").where("local_date is not null").select(
+        "game_id", F.to_date("local_date").alias("local_date"), "home_team_id", "away_team_id")
+    for side in ("home", "away"):
+        names = [F.col(c).alias(f"{side}_{c}") for c in ("batters", "rated", "form")]
+        out = out.join(lineups.select("game_id", F.col("team_id").alias(f"{side}_team_id"), *names),
+                       ["game_id", f"{side}_team_id"], "left")
+    out = out.na.fill(0, ["home_batters", "home_rated", "away_batters", "away_rated"]).select(
+        "game_id", "local_date", "home_batters", "home_rated", "home_form", "away_batters", "away_rated", "away_form")
+    materialize(out, os.path.join(out_dir, "features"))
+    return spark.read.parquet(os.path.join(out_dir, "features"))
+
+
+# The trailing averages come from the interval self-join.
+LINEUP_FORM_FEATURES_SQL = f"""
+WITH r AS ({ROLLING_BATTING_AVERAGE_SQL}),
+l AS (SELECT DISTINCT game_id, team_id, batter FROM batter_counts),
+t AS (SELECT l.game_id, l.team_id, COUNT(*) AS batters, COUNT(r.rolling_ba) AS rated, AVG(r.rolling_ba) AS form
+      FROM l LEFT JOIN r ON r.batter = l.batter AND r.game_id = l.game_id GROUP BY 1, 2)
+SELECT g.game_id, CAST(g.local_date AS DATE) AS local_date,
+  coalesce(h.batters, 0) AS home_batters, coalesce(h.rated, 0) AS home_rated, h.form AS home_form,
+  coalesce(a.batters, 0) AS away_batters, coalesce(a.rated, 0) AS away_rated, a.form AS away_form
+FROM game g LEFT JOIN t h ON h.game_id = g.game_id AND h.team_id = g.home_team_id
+LEFT JOIN t a ON a.game_id = g.game_id AND a.team_id = g.away_team_id
+WHERE g.local_date IS NOT NULL
+"""

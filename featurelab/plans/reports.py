@@ -12,9 +12,10 @@ from featurelab.operators import association as asc
 from featurelab.operators import distributions as dist
 from featurelab.operators import models, profile, roles, significance
 from featurelab.operators.order import rank_by
-from featurelab.operators.prepare import complete_cases
+from featurelab.operators.prepare import cast_columns, complete_cases
 from featurelab.operators.response import Axis, decile_mean_diff, mean_diff
-from featurelab.plans.baseball import MATCHUP_NAMES, build_matchup_table, distinct_pitching_rows
+from featurelab.plans.baseball import (MATCHUP_NAMES, batter_games, build_matchup_table, distinct_pitching_rows,
+                                       rolling_batting_average)
 from featurelab.plans.modeling import FLOWER_FEATURES, compare_classifiers, varying_features
 from featurelab.sources.datasets import load_dataset
 from featurelab.sources.sinks import fresh_folder, materialize, write_report
@@ -69,9 +70,13 @@ def rank_predictors(df: DataFrame, response: str, continuous: list[str], categor
     return ranked.select("predictor", "role", "t", "p", "importance", "msd", "wmsd", "rank")
 
 
-def rank_pairs(df: DataFrame, response: str, continuous: list[str], categorical: list[str]) -> DataFrame:
-    """Every predictor pair scored on its joint cells, ranked by msd within each pair kind."""
-    order = continuous + categorical
+def rank_pairs(df: DataFrame, response: str, continuous: list[str], categorical: list[str],
+               order: list[str] | None = None) -> DataFrame:
+    """Every predictor pair scored on its joint cells, ranked by msd within each pair kind.
+
+    ``order`` lists all predictors and says which of a pair comes first.
+    """
+    order = order or continuous + categorical
     cont = set(continuous)
     groups, kinds = [], []
     for a, b in asc.unordered_pairs(order):
@@ -188,6 +193,53 @@ def full_screening_report(spark: SparkSession, data_dir: str, out_dir: str | Non
     return spark.createDataFrame(contents, "dataset string, section string, path string, n_rows long")
 
 
+def inferred_role_screening(spark: SparkSession, data_dir: str, name: str = "passenger",
+                            out_dir: str | None = None) -> DataFrame:
+    """Association and mean-of-response scores of all predictor pairs, with roles inferred from the values.
+
+    Any named data set will do. All sections of :func:`analyze` are written to ``out_dir``,
+    and the pair table with them.
+    """
+    out_dir = out_dir or fresh_folder(spark, "inferred_role_screening")
+    df, predictors, response = load_dataset(spark, data_dir, name)
+    flags = [c for c, kind in df.dtypes if kind == "boolean"]
+    materialize(cast_columns(df, {c: "int" for c in flags}), os.path.join(out_dir, "rows"))
+    df = spark.read.parquet(os.path.join(out_dir, "rows"))
+    written = write_report(analyze(df, predictors, response, df.columns[0]), out_dir)
+    continuous, categorical = roles.role_lists(spark.read.parquet(written["roles"]))
+    pairs = rank_pairs(df, response, continuous, categorical, order=predictors).drop("rank")
+    values = spark.read.parquet(written["association_matrix"]).groupBy("row_name", "column_name").agg(F.max("value").alias("value"))
+    # The correlation ratio has the categorical column as its row, whichever comes first in the pair.
+    either = values.union(values.select("column_name", "row_name", "value")).groupBy("row_name", "column_name").agg(
+        F.max("value").alias("association"))
+    pairs = pairs.join(either, (F.col("predictor_1") == F.col("row_name")) & (F.col("predictor_2") == F.col("column_name")), "left")
+    ranked = rank_by(pairs.withColumn("_score", F.round("msd", 12)), "_score", partition_by=["kind"],
+                     ties=["predictor_1", "predictor_2"])
+    written = write_report({"pairs": ranked.select("kind", "predictor_1", "predictor_2", "association", "msd", "wmsd", "rank")}, out_dir)
+    return spark.read.parquet(written["pairs"])
+
+
+def hit_predictor_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What goes with a batter's hits in a game: predictors ranked, their roles inferred from the values.
+
+    Batter ids and trailing averages have very many values; all of them are kept.
+    """
+    out_dir = out_dir or fresh_folder(spark, "hit_predictor_ranking")
+    predictors = ["rolling_ba", "batter", "team_id", "attendance", "at_bat", "league_code"]
+    game = read_table(spark, data_dir, "game").select("game_id", "attendance", "league_code")
+    rows = (batter_games(spark, data_dir)
+            .join(rolling_batting_average(spark, data_dir).drop("local_date"), ["batter", "game_id"])
+            .join(game, "game_id").select("hit", *predictors))
+    materialize(complete_cases(rows), os.path.join(out_dir, "rows"))
+    df = spark.read.parquet(os.path.join(out_dir, "rows"))
+    continuous, categorical = roles.role_lists(roles.predictor_roles(df, predictors))
+    levels = profile.cardinality(df, predictors).select(F.col("column_name").alias("predictor"), F.col("n_distinct").alias("levels"))
+    ranking = rank_predictors(df, "hit", continuous, categorical).join(levels, "predictor").select(
+        "predictor", "levels", "role", "t", "p", "importance", "msd", "wmsd", "rank")
+    materialize(ranking, os.path.join(out_dir, "ranking"))
+    return spark.read.parquet(os.path.join(out_dir, "ranking"))
+
+
 def outcome_model_study(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Training table of games, cleaned, five classifiers of home wins on the last fifth by game id.
 

@@ -47,6 +47,17 @@ def read_csv(
     return df
 
 
+def load_once(spark: SparkSession, files: str, table: str, schema, target: str) -> DataFrame:
+    """Load text files without a header into the SQL table ``table``, unless it exists, and return it.
+
+    ``schema`` gives the columns' names and types. Blank lines are skipped. The rows are kept
+    in ``target``, so queries don't parse the text again.
+    """
+    if not spark.catalog.tableExists(table):
+        read_csv(spark, files, schema=schema).write.mode("ignore").option("path", target).saveAsTable(table)
+    return spark.sql(f"SELECT * FROM {table}")
+
+
 def read_jdbc(
     spark: SparkSession,
     url: str,
