@@ -7,12 +7,12 @@ every step down in length. The language with the highest sum wins.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +25,7 @@ GRAM_SIZES, DISCOUNT = (4, 3, 2, 1), 0.4
 #: Words remembered in a task so that repeated unseen words are looked up once.
 REMEMBERED = 200_000
 
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 
 
 @dataclass

@@ -176,7 +176,7 @@ def test_languages_of_unseen_texts(spark):
     stems = {"en": "th er ing ou ly", "de": "sch ei ung ch ü", "fr": "eau eux tion é oi"}
     rng = random.Random(1)
     say = lambda k: " ".join("".join(rng.choices(stems[k].split(), k=3)) for _ in range(12))
-    rows = [(i, say(k), k) for i, k in enumerate(["en", "de", "fr"] * 60)] + [(900, None, "en"), (901, "12 34 !?", None)]
+    rows = [(i, say(k), k) for i, k in enumerate(["en", "de", "fr"] * 60)] + [(900, None, "en"), (901, "12 34 ½ ² !?", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     model = language.fit_language_model(docs.where("doc_id < 120"))
     got = {r["doc_id"]: r for r in language.identify(docs, model).collect()}
