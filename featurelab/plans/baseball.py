@@ -341,9 +341,14 @@ FROM boxscore GROUP BY game_id
 """
 
 
-def boxscore_current_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current score row per game: its latest report, a boolean home win and the report count."""
-    return mu.current_scores(read_table(spark, data_dir, "boxscore"))
+def boxscore_current_scores(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """The current score row per game: its latest report, a boolean home win and the report count.
+
+    The reports are merged into ``table``, which may hold earlier ones; by default it is a new one.
+    """
+    table = table or fresh_folder(spark, "boxscore_current_scores")
+    mu.upsert_reports(read_table(spark, data_dir, "boxscore"), table)
+    return mu.current_scores(spark.read.parquet(table))
 
 
 BOXSCORE_CURRENT_SCORES_SQL = """
