@@ -1,18 +1,20 @@
 """Benchmark decontamination that also finds questions whose details were changed.
 
-Numbers, names and units become typed placeholders, in benchmark items and documents
-alike. Windows of this template text are joined by hash. A match counts if the filled-in
-details are consistent: along the passage, a detail of the item always stands for the
-same detail in the document, and the other way round.
+Windows of words are joined by hash in two forms, both in lower case and with one
+placeholder for all numbers and one for units: with the other words as they are, and with
+a placeholder for capitalised words too. So a copy is found in any case, and a retold
+question with other numbers, units and names. The words behind the few matches are then
+compared: a window counts if it is word for word the same, or if only details differ and
+each detail of the item stands for the same one all along the passage.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurelab.llm.tables import keep, small_side
-from featurelab.llm.text import window_hashes, words
+from featurelab.llm.text import bind, window_hashes
 
 #: Units of measure and money that count as such after a number.
 UNITS = (
@@ -21,83 +23,135 @@ UNITS = (
     "liter liters litre litres gallon gallons s sec second seconds min minute minutes h hour hours day days week weeks "
     "month months year years mph kph hz w kw v % percent degrees dollar dollars cent cents euro euros usd eur"
 ).split()
-NUMBER = r"^[+\-]?\d[\d.,:/]*$"
+SPACE, MARK = r"[\x20\x09-\x0D]", r"[^\p{L}\p{N}%\x20\x09-\x0D]"
+#: A word without the marks around it. A mark alone is no word.
+WORD = r"[\p{L}\p{N}%](?:[^\x20\x09-\x0D]*[\p{L}\p{N}%])?"
+NUMBER = r"\d+(?:[.,:/]+\d+)*"
+UNIT = rf"(?i)(0{SPACE}+)(?:{'|'.join(sorted(UNITS, key=len, reverse=True))})(?={MARK}*(?:{SPACE}|$))"
+CAPITALISED = r"(?<![\p{L}\p{N}%])\p{Lu}\p{Ll}(?:[^\x20\x09-\x0D]*[\p{L}\p{N}%])?"
+#: A capitalised word after a letter, digit or comma, so not at the start of a sentence.
+NAME = rf"(?<=[\p{{L}}\p{{N}},]{SPACE}){MARK}*(\p{{Lu}}\p{{Ll}}(?:[^\x20\x09-\x0D]*[\p{{L}}\p{{N}}%])?)"
 #: Items of fewer words are too common to tell a leak from chance.
 SHORTEST_ITEM = 5
+#: Words other than details that a window with changed details needs; a mere list of names is no question.
+FIXED_WORDS = 2
 
 
-def bare(word: Column) -> Column:
-    """A lower-cased word without the marks around it."""
-    return F.lower(F.regexp_replace(word, r"^[^\p{L}\p{N}%]+|[^\p{L}\p{N}%]+$", ""))
+def word_list(text: Column) -> Column:
+    """The words of a text in order, without the marks around them; a null text has none."""
+    return F.coalesce(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))
 
 
-def template(text_words: Column) -> Column:
-    """The words with placeholders for numbers, for units after numbers and for names.
+def masked(text: Column) -> Column:
+    """The text with placeholders for numbers and the units after them. The number of words stays."""
+    return F.regexp_replace(F.regexp_replace(text, NUMBER, "0"), UNIT, "$1%unit")
 
-    A name is a capitalised word that doesn't begin a sentence. A mark alone is no word.
-    """
-    def kind(word, i):
-        before = F.get(text_words, i - 1)
-        plain = bare(word)
-        name = word.rlike(r"^[^\p{L}\p{N}]*\p{Lu}\p{Ll}") & before.rlike(r"[\p{L}\p{N},]$")
-        return (F.when(plain.rlike(NUMBER), "<number>")
-                .when(plain.isin(UNITS) & before.rlike(r"^\D?\d[\d.,]*$"), "<unit>")
-                .when(name, "<name>").otherwise(plain))
 
-    return F.transform(text_words, kind)
+def _hashes(text: Column, width: int) -> Column:
+    """Hashes of the windows of a text: first those of all its words, then those without capitalised ones."""
+    def hashes(form):
+        codes = F.transform(word_list(F.lower(form)), lambda w: F.xxhash64(w))
+        return bind(codes, lambda c: window_hashes(c, width))
+
+    return F.concat(hashes(text), hashes(F.regexp_replace(text, CAPITALISED, "%name")))
 
 
-def _tokens(rows: DataFrame, key: Column, text_col: str) -> DataFrame:
-    """(key, words, template) without the words that are marks alone."""
-    split = rows.select(key.alias("key"), F.filter(words(F.col(text_col)), lambda w: w.rlike(r"[\p{L}\p{N}%]")).alias("words"))
-    return split.withColumn("template", template(F.col("words")))
+def _windows(rows: DataFrame, width: int, names: tuple[str, str]) -> DataFrame:
+    """(key, position, hash) of every window in both forms; ``rows`` has a key and a masked text."""
+    hashes = rows.select("key", _hashes(F.col("masked"), width).alias("hashes"))
+    n = (F.size("hashes") / 2).cast("int")
+    return (hashes.select("key", n.alias("n"), F.posexplode("hashes").alias("pos", "hash"))
+            .select("key", (F.col("pos") % F.col("n")).alias("at"), "hash").toDF(*names, "hash"))
 
 
-def _windows(tokens: DataFrame, width: int, names: tuple[str, str]) -> DataFrame:
-    return tokens.select("key", F.posexplode(window_hashes(F.col("template"), width)).alias("at", "hash")).toDF(*names, "hash")
+def _item_words(benchmark: DataFrame, item_col: str, text_col: str) -> DataFrame:
+    """(key, masked, words, free): ``free`` tells which words are details.
 
+    These are numbers, units after numbers, and names. A word that is a name anywhere in the
+    item is one at the start of a sentence too.
+    """
+    text = F.col(text_col)
+    rows = benchmark.select(F.col(item_col).alias("key"), masked(text).alias("masked"), word_list(F.lower(text)).alias("words"),
+                            F.regexp_extract_all(text, F.lit(NAME), F.lit(1)).alias("names"))
+    rows = rows.withColumn("names", F.transform("names", F.lower)).withColumn("forms", word_list(F.lower("masked")))
+    free = F.transform("words", lambda w, i: F.array_contains("names", w) | (F.get("forms", i) == "%unit") | w.rlike(r"\d"))
+    return rows.where(F.size("words") >= SHORTEST_ITEM).select("key", "masked", "words", free.alias("free"))
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, share: float = 0.5, enough: int = 13,
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, share: float = 0.5, enough: int = 13, run: int = 13,
                id_col: str = "doc_id", item_col: str = "item_id", text_col: str = "text") -> DataFrame:
     """(id, item, n_windows, item_windows, n_changed): the documents that hold benchmark items.
 
-    A document holds an item if, at one offset, at least ``share`` of the item's windows
-    or ``enough`` of them match, with consistent details; ``n_changed`` counts changed
-    details. Items shorter than ``width`` are matched as one window; those under 5 words are not
-    looked for. Null texts hold nothing. Repeated rows give one result for each id and item.
+    A document holds an item if one of its passages matches at least ``share`` of the item's
+    windows or ``enough`` of them, or has ``run`` words in a row from it. Words may be added to
+    or missing from a passage. Where a detail of the item stands for several in the passage,
+    windows with the rarer ones don't count, unless they are word for word the same.
+    ``n_changed`` counts changed details. Items shorter than ``width`` are matched as one
+    window; those under 5 words are not looked for. Null texts hold nothing. Repeated rows
+    give one result for each id and item.
     """
-    items = keep(_tokens(benchmark, F.col(item_col), text_col).where(F.size("words") >= SHORTEST_ITEM), "benchmark-words")
-    tokens = _tokens(docs, F.col(id_col), text_col)
+    items = keep(_item_words(benchmark, item_col, text_col), "benchmark-words")
+    texts = docs.select(F.col(id_col).alias("key"), masked(F.col(text_col)).alias("masked"))
     widths = [r[0] for r in items.select(F.least(F.size("words"), F.lit(width))).distinct().collect()]
     matches = None
     for w in widths:
-        known = small_side(keep(_windows(items.where(F.least(F.size("words"), F.lit(width)) == w), w, ("item", "item_at")), "benchmark-windows"))
-        found = _windows(tokens, w, ("id", "at")).join(known, "hash").select(
+        of_width = items.where(F.least(F.size("words"), F.lit(width)) == w)
+        known = small_side(keep(_windows(of_width, w, ("item", "item_at")).distinct(), "benchmark-windows"))
+        found = _windows(texts, w, ("id", "at")).join(known, "hash").select(
             "id", "item", (F.col("at") - F.col("item_at")).alias("offset"), "item_at", F.lit(w).alias("width"))
         matches = found if matches is None else matches.union(found)
     if matches is None:
         return docs.select(F.col(id_col), F.lit(None).cast(benchmark.schema[item_col].dataType).alias(item_col),
                            *[F.lit(0).cast("long").alias(c) for c in ("n_windows", "item_windows", "n_changed")]).limit(0)
 
-    length = items.select(F.col("key").alias("item"), F.col("words").alias("item_words"), F.col("template").alias("item_template"))
-    windows = F.size("item_words") - F.col("width") + 1
-    passages = keep(matches.groupBy("id", "item", "offset", "width").agg(F.collect_set("item_at").alias("starts"))
-                    .join(small_side(length), "item").withColumn("item_windows", windows)
-                    .where((F.size("starts") >= F.lit(share) * windows) | (F.size("starts") >= enough)), "passages")
-
-    # The details of the passages: only the few documents that have one are read again.
+    # Added or missing words shift the offset: near offsets belong to one passage.
+    lengths = items.select(F.col("key").alias("item"), F.size("words").alias("length"))
+    by_offset = (matches.groupBy("id", "item", "offset", "width").agg(F.collect_set("item_at").alias("starts"))
+                 .join(small_side(lengths), "item").withColumn("item_windows", F.col("length") - F.col("width") + 1))
+    order = Window.partitionBy("id", "item").orderBy("offset")
+    apart = F.col("offset") - F.lag("offset").over(order) > F.greatest("width", F.col("length") / 2)
+    at_offset = F.transform("starts", lambda s: F.struct(F.col("offset").alias("offset"), s.alias("start")))
+    passages = (by_offset.withColumn("apart", F.coalesce(apart.cast("int"), F.lit(0)))
+                .withColumn("passage", F.sum("apart").over(order)).withColumn("windows", at_offset)
+                .groupBy("id", "item", "passage", "width", "item_windows").agg(F.flatten(F.collect_list("windows")).alias("windows")))
+    n_starts = lambda windows: F.size(F.array_distinct(F.transform(windows, lambda x: x["start"])))
+    least = F.least(F.lit(share) * F.col("item_windows"), F.lit(enough), F.greatest(run - F.col("width") + 1, F.lit(1)))
+    passages = keep(passages.where(n_starts("windows") >= least), "passages")
+
+    # The words of the passages: only the few documents that have one are read again.
     held = passages.select(F.col("id").alias("key")).distinct()
-    details = docs.join(small_side(held), F.col(id_col) == F.col("key"), "left_semi")
-    details = _tokens(details, F.col(id_col), text_col).select(F.col("key").alias("id"), F.col("words").alias("doc_words"))
-    covered = F.array_distinct(F.flatten(F.transform("starts", lambda s: F.sequence(s, s + F.col("width") - 1))))
-    slots = F.filter(covered, lambda i: F.get("item_template", i).isin("<number>", "<unit>", "<name>"))
-    pairs = F.array_distinct(F.transform(slots, lambda i: F.struct(
-        bare(F.get("item_words", i)).alias("item"), bare(F.get("doc_words", i + F.col("offset"))).alias("doc"))))
-    side = lambda name: F.size(F.array_distinct(F.transform("pairs", lambda p: p[name])))
-    checked = (passages.join(details, "id").withColumn("pairs", pairs)
-               .where((side("item") == F.size("pairs")) & (side("doc") == F.size("pairs")))
-               .withColumn("changed", F.size(F.filter("pairs", lambda p: ~p["item"].eqNullSafe(p["doc"])))))
-    best = F.max(F.struct(F.size("starts").alias("n"), (-F.col("changed")).alias("same"), "item_windows"))
+    doc_words = docs.join(small_side(held), F.col(id_col) == F.col("key"), "left_semi").select(
+        F.col(id_col).alias("id"), word_list(F.lower(text_col)).alias("doc_words")).distinct()
+    item_words = items.select(F.col("key").alias("item"), "words", "free")
+
+    def compared(x):
+        pair = lambda i: F.struct(F.get("words", i).alias("item"), F.get("doc_words", i + x["offset"]).alias("doc"), F.get("free", i).alias("free"))
+        same = lambda p: F.coalesce(p["item"] == p["doc"], F.lit(False))
+        pairs = lambda n: F.transform(F.sequence(x["start"], x["start"] + n - 1), pair)
+        here = pairs(F.col("width"))
+        return F.struct(x["start"].alias("start"), F.forall(here, same).alias("same"), F.forall(pairs(F.lit(run)), same).alias("long"),
+                        (F.forall(here, lambda p: same(p) | (p["free"] & p["doc"].isNotNull()))
+                         & (F.size(F.filter(here, lambda p: ~p["free"])) >= FIXED_WORDS)).alias("alike"),
+                        F.transform(F.filter(here, lambda p: p["free"]), lambda p: F.struct(p["item"], p["doc"])).alias("details"))
+
+    key = ["id", "item", "passage", "width"]
+    windows = (passages.join(doc_words, "id").join(small_side(item_words), "item")
+               .select(*key, "item_windows", F.xxhash64("doc_words").alias("row"), F.transform("windows", compared).alias("windows"))
+               .withColumn("windows", F.filter("windows", lambda x: x["same"] | x["alike"])))
+    windows, key = keep(windows, "compared-windows"), [*key, "row"]
+    # What each detail of the item stands for in most windows of the passage.
+    details = windows.select(*key, F.explode(F.flatten(F.transform("windows", lambda x: x["details"]))).alias("d"))
+    usual = (details.groupBy(*key, "d").agg(F.count("*").alias("n"))
+             .groupBy(*key, F.col("d.item").alias("detail"))
+             .agg(F.max(F.struct("n", (F.col("d.item") == F.col("d.doc")).alias("same"), "d")).alias("most"))
+             .groupBy(*key).agg(F.collect_list("most.d").alias("usual")))
+    counted = F.filter("windows", lambda x: x["same"] | F.forall(x["details"], lambda d: F.array_contains("usual", d)))
+    changed = F.filter(F.array_distinct(F.flatten(F.transform("windows", lambda x: x["details"]))), lambda d: d["item"] != d["doc"])
+    checked = (windows.join(usual, key, "left").withColumn("windows", counted)
+               .withColumn("n", n_starts("windows")).withColumn("changed", F.size(changed))
+               .where((F.col("n") >= F.lit(share) * F.col("item_windows")) | (F.col("n") >= enough)
+                      | F.exists("windows", lambda x: x["long"])))
+    best = F.max(F.struct("n", (-F.col("changed")).alias("same"), "item_windows"))
     return checked.groupBy("id", "item").agg(best.alias("b")).select(
         F.col("id").alias(id_col), F.col("item").alias(item_col), F.col("b.n").cast("long").alias("n_windows"),
         F.col("b.item_windows").cast("long").alias("item_windows"), (-F.col("b.same")).cast("long").alias("n_changed"))

@@ -99,15 +99,46 @@ def test_changed_questions_are_found_and_inconsistent_ones_are_not(spark):
     item = "On Monday the baker Robert sold 12 loaves for 30 dollars and then Robert baked 12 more loaves before the shop closed"
     item_again = item.replace("Robert", "Maria").replace("12", "45")
     torn = item.replace("Robert baked 12", "Maria baked 77")
-    docs = documents(spark, [item, "So it was said: " + item_again.lower().replace("maria", "Maria").replace("monday", "Monday"),
-                             torn, None, "", "nothing of the kind is told here, only some other words about loaves"])
+    mixed = "On Sunday the baker Maria sold 7 loaves for 8 dollars and then Paula baked 9 more loaves while the shop burned"
+    docs = documents(spark, [item, "So it was said: " + item_again.lower(), torn, None, "", mixed,
+                             "nothing of the kind is told here, only some other words about loaves",
+                             "So it was said: " + item_again.lower().replace("maria", "Maria").replace("monday", "Monday")])
     bench = spark.createDataFrame([(1, item), (2, None), (3, "too short")], "item_id long, text string")
     found = {r["doc_id"]: r["n_changed"] for r in templates.find_leaks(docs, bench).collect()}
-    assert found[0] == 0 and found[1] == 2 and set(found) == {0, 1}
+    assert found[0] == 0 and found[7] == 2 and {0, 2, 7} <= set(found) <= {0, 1, 2, 7}
     assert templates.find_leaks(docs.limit(0), bench).count() == 0
     assert templates.find_leaks(docs, bench.limit(0)).count() == 0
 
 
+def leaked(spark, item, texts):
+    """Which of the texts hold the item."""
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = {r["doc_id"] for r in templates.find_leaks(documents(spark, texts), bench).collect()}
+    return [i in found for i in range(len(texts))]
+
+
+def test_one_changed_detail_does_not_hide_a_copy(spark):
+    item = "On Monday the baker Robert sold 12 loaves for 30 dollars and then Robert baked 12 more loaves before the shop closed"
+    merged = item.replace("12", "4").replace("30", "4")
+    assert leaked(spark, item, [item.replace("baked 12", "baked 13"), merged]) == [True, True]
+
+
+def test_copies_in_other_case_and_with_other_names_are_found(spark):
+    item = "On Monday the baker Robert sold 12 loaves for 30 dollars and then Robert baked 12 more loaves before the shop closed"
+    assert leaked(spark, item, [item.lower(), item.upper()]) == [True, True]
+    item = "Tom has 3 apples. Tom buys 5 more apples. How many apples does Tom have now?"
+    other = "Eggs has 3 apples. Ham buys 5 more apples. Why many apples does Jam have now?"
+    assert leaked(spark, item, [item.replace("Tom", "Anna").replace("3", "8"), other]) == [True, False]
+    assert leaked(spark, "Adam, Berta, Carl, Dora, Emil, Frida, Gustav, Hanna", ["Then Rosa, Sven, Tina, Udo, Vera, Willi, Xaver, Yvonne"]) == [False]
+
+
+def test_copies_with_added_words_and_long_quotes_are_found(spark):
+    words = [f"{a}{b}" for a in ("ba", "ko", "li", "mu", "ne") for b in ("dar", "fin", "gol", "hup", "jat", "kem", "lor", "mip", "nus", "pra")]
+    say = lambda w: " ".join(w)
+    assert leaked(spark, say(words[:30]), [say(words[:15] + ["added"] + words[15:30]), say(words[:10])]) == [True, False]
+    assert leaked(spark, say(words), ["so " + say(words[20:39]) + " end", say(words[20:33]), say(words[20:32])]) == [True, True, False]
+
+
 def test_licence_texts_are_found_in_other_spelling(spark):
     name, text = licence_texts.TEXTS[0]
     other = "Copyright (c) 2020 A. Person\n\n" + text.upper().replace(",", " ,").replace("LICENSE", "LICENCE")
