@@ -28,7 +28,6 @@ SPACE, MARK = r"[\x20\x09-\x0D]", r"[^\p{L}\p{N}%\x20\x09-\x0D]"
 WORD = r"[\p{L}\p{N}%](?:[^\x20\x09-\x0D]*[\p{L}\p{N}%])?"
 NUMBER = r"\d+(?:[.,:/]+\d+)*"
 UNIT = rf"(?i)(0{SPACE}+)(?:{'|'.join(sorted(UNITS, key=len, reverse=True))})(?={MARK}*(?:{SPACE}|$))"
-CAPITALISED = r"(?<![\p{L}\p{N}%])\p{Lu}\p{Ll}(?:[^\x20\x09-\x0D]*[\p{L}\p{N}%])?"
 #: A capitalised word after a letter, digit or comma, so not at the start of a sentence.
 NAME = rf"(?<=[\p{{L}}\p{{N}},]{SPACE}){MARK}*(\p{{Lu}}\p{{Ll}}(?:[^\x20\x09-\x0D]*[\p{{L}}\p{{N}}%])?)"
 #: Items of fewer words are too common to tell a leak from chance.
@@ -49,11 +48,12 @@ def masked(text: Column) -> Column:
 
 def _hashes(text: Column, width: int) -> Column:
     """Hashes of the windows of a text: first those of all its words, then those without capitalised ones."""
-    def hashes(form):
-        codes = F.transform(word_list(F.lower(form)), lambda w: F.xxhash64(w))
-        return bind(codes, lambda c: window_hashes(c, width))
+    def both(found):
+        codes = F.transform(found, lambda w: F.xxhash64(F.lower(w)))
+        plain = F.transform(found, lambda w: F.when(F.lower(w) == w, F.xxhash64(w)).otherwise(F.lit(0).cast("long")))
+        return F.concat(*[bind(c, lambda x: window_hashes(x, width)) for c in (codes, plain)])
 
-    return F.concat(hashes(text), hashes(F.regexp_replace(text, CAPITALISED, "%name")))
+    return bind(word_list(text), both)
 
 
 def _windows(rows: DataFrame, width: int, names: tuple[str, str]) -> DataFrame:
