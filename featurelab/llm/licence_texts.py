@@ -1,8 +1,12 @@
 """Texts of common licences and one-line licence notices, by SPDX identifier.
 
-The texts are those of https://spdx.org/licenses/, without copyright lines.
+The texts are those of https://spdx.org/licenses/, without copyright lines. Long ones
+are files in ``licence_files``, named by identifier.
 """
 
+import re
+from importlib.resources import files
+
 _AS_IS = (
     'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE '
     "WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR "
@@ -73,3 +77,13 @@ TEXTS = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 ]
+
+
+def long_texts() -> list[tuple[str, str]]:
+    """The licences in ``licence_files``, each also without the advice that follows its terms."""
+    found = []
+    for file in sorted(files("featurelab.llm").joinpath("licence_files").iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        end = re.search(r"^\s*END OF TERMS AND CONDITIONS.*$", text, re.MULTILINE)
+        found += [(name, text)] + ([(name, text[:end.end()]), (name, text[:end.start()])] if end else [])
+    return found

@@ -1,7 +1,7 @@
 """Licence detection by digests of canonical text.
 
 A text is reduced to what matters for telling licences apart: case, punctuation, line
-breaks, copyright lines and spelling variants go. The digest of the whole remaining
+breaks, titles, copyright lines and spelling variants go. The digest of the whole remaining
 text is then looked up among those of known licences. So a changed word makes no match,
 and the cost does not depend on how many licences are known.
 """
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelab.llm.licence_texts import TEXTS
+from featurelab.llm.licence_texts import TEXTS, long_texts
 from featurelab.llm.tables import keep, small_side
 
 #: Words that count as the same, from the SPDX matching guidelines.
@@ -27,6 +27,18 @@ SAME_WORDS = {
 }
 COPYRIGHT_LINE = r"^\W*(copyright\b.*(\d{4}|\(c\)|©)|(\(c\)|©)|all rights reserved\W*$)"
 
+#: Canonical lines that only name a licence, as above its text.
+TITLE = (
+    r"^(the )?(((mit|expat|mit no attribution|mit 0|isc|zlib|zlib libpng|0bsd|freebsd|apache|mozilla public|"
+    r"((new|modified|revised|simplified|zero clause|[0-4] clause) )?bsd( (zero|[0-4]) clause)?|"
+    r"gnu ((lesser|library|affero) )?general public) license|mit no attribution|bsd (zero|[0-4]) clause|"
+    r"creative commons legal code|cc0 1 0 universal|(creative commons )?attribution sharealike 4 0 international( public license)?)"
+    r"( (mit|mit 0|expat|isc|iscl|zlib|0bsd|bsd [0-4] clause|(new|modified|revised|simplified|freebsd|[0-4] clause)( bsd)?( license)?))?"
+    r"( version [0-9 ]+( [a-z]+ \d{4})?)?|version [0-9 ]+ [a-z]+ \d{4}|https? www apache org licenses)$"
+)
+#: Lines at the start of a text among which titles are looked for.
+TITLE_LINES = 8
+
 
 def canonical_lines(text: Column) -> Column:
     """The lines of a text in canonical form, without empty and copyright lines."""
@@ -37,14 +49,21 @@ def canonical_lines(text: Column) -> Column:
     return F.array_remove(joined, "")
 
 
+def body(lines: Column) -> Column:
+    """The canonical text without the titles it starts with; a text of nothing but titles keeps them."""
+    first = F.array_position(F.transform(F.slice(lines, 1, TITLE_LINES), lambda x: x.rlike(TITLE)), F.lit(False)).cast("int")
+    return F.array_join(F.slice(lines, F.greatest(first, F.lit(1)), F.greatest(F.size(lines), F.lit(0))), " ")
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
     """The built-in table of licences: licence and text."""
-    return spark.createDataFrame(TEXTS, "licence string, text string")
+    return spark.createDataFrame(TEXTS + long_texts(), "licence string, text string")
 
 
 def digests(known: DataFrame) -> DataFrame:
     """(digest, licence) for each known text; of licences with equal texts, the first by name."""
-    whole = F.sha2(F.array_join(canonical_lines(F.col("text")), " "), 256)
+    whole = F.sha2(body(F.col("lines")), 256)
+    known = known.select("licence", canonical_lines(F.col("text")).alias("lines"))
     return known.select(whole.alias("digest"), "licence").groupBy("digest").agg(F.min("licence").alias("licence"))
 
 
@@ -58,7 +77,7 @@ def find_licences(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
     table = small_side(keep(digests(known), "licence-digests"))
     lines = docs.select(F.col(id_col).alias("id"), canonical_lines(F.col(text_col)).alias("lines"))
     texts = keep(lines.select(
-        "id", F.when(F.size("lines") > 0, F.sha2(F.array_join("lines", " "), 256)).alias("digest"),
+        "id", F.when(F.size("lines") > 0, F.sha2(body(F.col("lines")), 256)).alias("digest"),
         F.when(F.size("lines") > 0, F.array_distinct(F.transform("lines", lambda x: F.sha2(x, 256)))).alias("lines")), "text-digests")
     notices = (texts.select("id", F.explode("lines").alias("digest")).join(table, "digest")
                .groupBy("id").agg(F.array_sort(F.collect_set("licence")).alias("notices")))

@@ -148,6 +148,19 @@ def test_licence_texts_are_found_in_other_spelling(spark):
     assert got[2]["notices"] == ["MIT"] and got[3]["digest"] is None and got[3]["notices"] == []
 
 
+def test_long_licences_and_other_titles_are_known(spark):
+    short, long = dict(reversed(licence_texts.TEXTS[:7])), dict(reversed(licence_texts.long_texts()))
+    mit = short["MIT"].removeprefix("MIT License")
+    cases = [("MIT", mit), ("MIT", "The MIT License (MIT)\n\nCopyright (c) 2020 A. Person\n" + mit), ("ISC", "ISC License\n\n" + short["ISC"]),
+             ("BSD-3-Clause", "BSD 3-Clause License\n\n" + short["BSD-3-Clause"]), ("BSD-2-Clause", "The 2-Clause BSD License\n" + short["BSD-2-Clause"]),
+             ("Apache-2.0", long["Apache-2.0"].split("END OF TERMS")[0]), (None, "MIT License\n\nSome other text."), (None, "Apache License")]
+    cases += list(long.items())
+    docs = documents(spark, [text for _, text in cases])
+    got = {r["doc_id"]: r["licence"] for r in licences.find_licences(docs, licences.known_licences(spark)).collect()}
+    assert [got[i] for i in range(len(cases))] == [name for name, _ in cases]
+    assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0", "CC-BY-SA-4.0"} <= set(long)
+
+
 def test_shards_have_near_equal_bytes_and_gapless_slots(spark, texts):
     docs = documents(spark, [t for t in texts if len(t or "") < 5000] * 8)
     rows = kd_shards.shard_documents(docs, shards=5).collect()
