@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelab.llm import (kd_shards, language, licences, mixture, pseudonyms, quality_votes, simhash, templates,
-                            url_filter, warc)
+from featurelab.llm import (kd_shards, language, licences, mixture, packing, phrases, prefix_trie, pseudonyms, quality_votes,
+                            simhash, templates, url_filter, warc)
 from featurelab.llm.tables import keep, work_path
 from featurelab.sources.tables import read_table
 
@@ -99,3 +100,38 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = url_filter.judge_urls(pages, rules, model)
     return judged.select("page_id", "host", "path",
                          F.when(F.col("rule").isNotNull(), F.col("rule")).alias("rule"), "verdict", "p_unwanted")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents as pieces of training sequences of 2,048 tokens.
+
+    ``tokenizer_dir`` holds ``word_bpe_49k.json``; by default it is the folder in the environment variable TOKENIZER_DIR.
+    """
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(read_table(spark, data_dir, "documents"), path)
+
+
+def telling_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two or three words that belong together most clearly."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"), max_words=3, min_count=10, share=0.5, top=2000)
+
+
+def shared_openings(conversations: DataFrame) -> DataFrame:
+    """(conv_id, path) of conversations that open with turns of another one.
+
+    Conversation c takes its first h turns, 0 to 5 by a checksum of its id, from the conversation whose id is c
+    rounded down to hundreds, if there is one. Its own turns after the first h follow.
+    """
+    own = prefix_trie.conversation_paths(conversations)
+    digits = 2 * prefix_trie.TURN
+    heads = own.where("conv_id % 100 = 0").select(F.col("conv_id").alias("head_id"), F.col("path").alias("head"))
+    taken = F.crc32(F.col("conv_id").cast("string")) % 6 * digits
+    joined = own.join(heads, own["conv_id"] - own["conv_id"] % 100 == heads["head_id"], "left")
+    return joined.select("conv_id", F.concat(
+        F.coalesce(F.substr("head", F.lit(1), taken.cast("int")), F.lit("")),
+        F.substr("path", (taken + 1).cast("int"))).alias("path"))
+
+
+def conversation_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What conversations share: the nodes of the prefix tree of all conversations with shared openings."""
+    return prefix_trie.prefix_nodes(shared_openings(read_table(spark, data_dir, "conversations")))
