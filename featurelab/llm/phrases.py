@@ -15,19 +15,22 @@ Tasks count the edges of large blocks of text with Arrow and numpy before Spark
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurelab.llm.tables import keep, small_side
 
 PIECE_ENDS, BLANKS = r"[.,;:!?\n\v\f\r]", r"[ \t]+"
 #: Bytes of text counted at once; a longer text forms a block of its own.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
+#: Columns of counted runs.
+RUN = "lang string, phrase string, words int, n long"
+#: Texts in which very common word pairs are sought, and the number of parts these are spread over.
+SAMPLED_TEXTS, SPREAD = 2000, 64
 #: Parts of a language in which the best phrases are sought before they are compared.
 TOP_PARTS = 64
 
@@ -67,8 +70,13 @@ def _count_runs(most: int):
     return run
 
 
-def _first(phrase: str, words: int) -> Column:
-    return F.substring_index(phrase, " ", words)
+def _common_pairs(texts: DataFrame) -> list[str]:
+    """Word pairs that make up a two-hundredth or more of the pairs in a sample; at most 200 for each language."""
+    share = min(1.0, SAMPLED_TEXTS / max(texts.count(), 1))
+    pairs = (texts.sample(share, seed=29).mapInArrow(_count_runs(2), RUN).where("words = 2")
+             .groupBy("lang", "phrase").agg(F.sum("n").alias("n")))
+    part = F.col("n") / F.sum("n").over(Window.partitionBy("lang"))
+    return [r["phrase"] for r in pairs.select("phrase", part.alias("part")).where("part >= 0.005").distinct().collect()]
 
 
 def phrase_counts(docs: DataFrame, max_words: int = 3, min_count: int = 10, text_col: str = "text",
@@ -76,19 +84,31 @@ def phrase_counts(docs: DataFrame, max_words: int = 3, min_count: int = 10, text
     """(lang, phrase, words, n): every phrase of 1 to ``max_words`` words found ``min_count`` times or more.
 
     The row of the empty phrase, with 0 words, has the number of all words of the language.
+
+    Runs are dealt to tasks by their first two words, so all nodes down to word pairs get their flow
+    where their edges are. Only very common pairs, which a sample names, are spread over several tasks by the third
+    word, and their parts are added in the end. The sample decides where rows go, not what is counted.
     """
-    texts = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.coalesce(text_col, F.lit("")).alias("text"))
-    level = (texts.where("text <> ''").mapInArrow(_count_runs(max_words), "lang string, phrase string, words int, n long")
-             .groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")))
-    found = []
-    for words in range(max_words, 0, -1):
-        # ``level`` has the runs of exactly ``words`` words and, from piece ends, the shorter ones.
-        found.append(level.where((F.col("words") == words) & (F.col("n") >= min_count)))
-        shorter = F.least("words", F.lit(words - 1)) if words > 1 else F.lit(0)
-        level = (level.select("lang", (_first("phrase", words - 1) if words > 1 else F.lit("")).alias("phrase"),
-                              shorter.alias("words"), "n")
-                 .groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")))
-    return reduce(DataFrame.unionByName, [*found, level])
+    texts = (docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.coalesce(text_col, F.lit("")).alias("text"))
+             .where("text <> ''"))
+    pair, third = F.substring_index("phrase", " ", 2), F.pmod(F.hash(F.substring_index("phrase", " ", 3)), F.lit(SPREAD))
+    part = F.when(pair.isin(_common_pairs(texts)), third).otherwise(-1)
+    place = ["lang", "pair", "part"]
+    counts = (texts.mapInArrow(_count_runs(max_words), RUN).repartition("lang", pair, part)
+              .select("*", pair.alias("pair"), part.alias("part"))
+              .groupBy(*place, "phrase", "words").agg(F.sum("n").alias("n")))
+    itself, often = F.struct("phrase", "words"), F.col("n") >= min_count
+    first = lambda k: F.struct((F.substring_index("phrase", " ", k) if k else F.lit("")).alias("phrase"), F.lit(k).alias("words"))
+    for words in range(max_words, 2, -1):
+        # Each edge of this length flows into its first node, and stays itself if it is frequent.
+        ways = (F.when(F.col("words") != words, F.array(itself)).when(often, F.array(first(words - 1), itself))
+                .otherwise(F.array(first(words - 1))))
+        counts = (counts.select(*place, "n", F.explode(ways).alias("to")).select(*place, "to.phrase", "to.words", "n")
+                  .groupBy(*place, "phrase", "words").agg(F.sum("n").alias("n")))
+    ways = (F.when(F.col("words") > 2, F.array(itself)).when(F.col("words") < 2, F.array(itself, first(0)))
+            .when(often | (F.col("part") >= 0), F.array(itself, first(1), first(0))).otherwise(F.array(first(1), first(0))))
+    return (counts.select("lang", "n", F.explode(ways).alias("to")).select("lang", "to.phrase", "to.words", "n")
+            .groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(often | (F.col("words") == 0)))
 
 
 def compact_paths(counts: DataFrame, max_words: int, share: float) -> DataFrame:
