@@ -29,8 +29,8 @@ PIECE_ENDS, BLANKS = r"[.,;:!?\n\v\f\r]", r"[ \t]+"
 BLOCK_BYTES = 4 << 20
 #: Columns of counted runs.
 RUN = "lang string, phrase string, words int, n long"
-#: Texts in which very common word pairs are sought, and the number of parts these are spread over.
-SAMPLED_TEXTS, SPREAD = 2000, 64
+#: Texts in which very common word pairs are sought, the number of these pairs, and of the parts each is spread over.
+SAMPLED_TEXTS, SPREAD_PAIRS, SPREAD = 2000, 100, 64
 #: Parts of a language in which the best phrases are sought before they are compared.
 TOP_PARTS = 64
 
@@ -71,12 +71,10 @@ def _count_runs(most: int):
 
 
 def _common_pairs(texts: DataFrame) -> list[str]:
-    """Word pairs that make up a two-hundredth or more of the pairs in a sample; at most 200 for each language."""
+    """The word pairs that occur most often in a sample."""
     share = min(1.0, SAMPLED_TEXTS / max(texts.count(), 1))
-    pairs = (texts.sample(share, seed=29).mapInArrow(_count_runs(2), RUN).where("words = 2")
-             .groupBy("lang", "phrase").agg(F.sum("n").alias("n")))
-    part = F.col("n") / F.sum("n").over(Window.partitionBy("lang"))
-    return [r["phrase"] for r in pairs.select("phrase", part.alias("part")).where("part >= 0.005").distinct().collect()]
+    pairs = texts.sample(share, seed=29).mapInArrow(_count_runs(2), RUN).where("words = 2").groupBy("phrase").agg(F.sum("n").alias("n"))
+    return [r["phrase"] for r in pairs.orderBy(F.desc("n"), "phrase").limit(SPREAD_PAIRS).collect()]
 
 
 def phrase_counts(docs: DataFrame, max_words: int = 3, min_count: int = 10, text_col: str = "text",
