@@ -242,136 +242,6 @@ class QDAModel:
         return scored.select(*keep, label, pred.alias("predicted"), (F.lit(1.0) / denom).alias("probability"))
 
 
-# ---------------------------------------------------------------------------
-# exact k nearest neighbours
-
-
-class KNNClassifier:
-    """Majority vote of the k nearest training rows (Euclidean), computed exactly.
-
-    Training rows are keyed by a grid cell of width w; each query probes the
-    3^d neighbouring cells.  A query whose k-th candidate distance is below w
-    is settled exactly (every row closer than w lies in those cells); the
-    rest retry with doubled w until the grid covers the data.  Identical
-    training vectors are merged first, keeping their k lowest ids, so a hot
-    vector adds at most k candidates.  Ties in distance go to the lower id; a
-    tied vote to the first label in sort order.
-    """
-
-    def __init__(self, features: Sequence[str], label: str, id_col: str, k: int = 5,
-                 cell_rows: float = 2.0, grid_dims: int = 4):
-        self.features, self.label, self.id_col, self.k = list(features), label, id_col, k
-        self.cell_rows, self.grid_dims = cell_rows, grid_dims
-
-    def fit(self, df: DataFrame) -> "KNNModel":
-        return KNNModel(self, df)
-
-
-class KNNModel:
-    def __init__(self, est: KNNClassifier, train: DataFrame):
-        self.est = est
-        f = est.features
-        self.train = train.select(col_of(est.id_col).alias("_tid"), col_of(est.label).cast("string").alias("_tl"),
-                                  *[col_of(c).cast("double").alias(f"_f{i}") for i, c in enumerate(f)])
-        aggs = [F.count(F.lit(1)).alias("n")]
-        for i in range(len(f)):
-            aggs += [F.min(f"_f{i}").alias(f"mn{i}"), F.max(f"_f{i}").alias(f"mx{i}")]
-        self.stats = self.train.agg(*aggs).first()
-
-    def _grid(self) -> list[int]:
-        """The widest ``grid_dims`` features: cells are cut on these only.
-
-        Any row closer than w differs by less than w in every coordinate, so
-        probing neighbouring cells of a subset of the axes stays exact while
-        keeping the probe count at 3^grid_dims.
-        """
-        d, s = len(self.est.features), self.stats
-        ranges = [float(s[f"mx{i}"] - s[f"mn{i}"]) for i in range(d)]
-        return sorted(sorted(range(d), key=lambda i: -ranges[i])[: self.est.grid_dims])
-
-    def _width0(self, dims: list[int]) -> float:
-        s = self.stats
-        ranges = [max(float(s[f"mx{i}"] - s[f"mn{i}"]), 1e-9) for i in dims]
-        volume = math.prod(ranges)
-        return max((volume * self.est.cell_rows / max(s["n"], 1)) ** (1.0 / len(dims)), 1e-9)
-
-    def neighbours(self, queries: DataFrame, qid: str) -> DataFrame:
-        """(query id, rank 1..k, training id, label, distance) of each query's k nearest rows."""
-        est, d, k = self.est, len(self.est.features), self.est.k
-        q = queries.select(col_of(qid).alias("_qid"),
-                           *[col_of(c).cast("double").alias(f"_q{i}") for i, c in enumerate(est.features)])
-        # merge identical training vectors, keeping their k lowest ids
-        vec_cols = [f"_f{i}" for i in range(d)]
-        wv = Window.partitionBy(*vec_cols).orderBy("_tid")
-        merged = (self.train.withColumn("_r", F.row_number().over(wv)).where(F.col("_r") <= k)
-                  .groupBy(*vec_cols).agg(F.array_sort(F.collect_list(F.struct("_tid", "_tl"))).alias("_ids")))
-        s = self.stats
-        qaggs = []
-        for i in range(d):
-            qaggs += [F.min(f"_q{i}").alias(f"mn{i}"), F.max(f"_q{i}").alias(f"mx{i}")]
-        qs = q.agg(*qaggs).first()
-        if s["n"] == 0 or qs["mn0"] is None:
-            return q.sparkSession.createDataFrame(
-                [], f"`{qid}` long, _rank int, _tid long, _tl string, _d double")
-        span = [max(float(s[f"mx{i}"]), float(qs[f"mx{i}"])) - min(float(s[f"mn{i}"]), float(qs[f"mn{i}"]))
-                for i in range(d)]
-        diag = math.sqrt(sum(v * v for v in span))
-        dims = self._grid()
-        w = self._width0(dims)
-        spark = q.sparkSession
-        from featurelab.sources.sinks import fresh_folder
-
-        scratch = fresh_folder(spark, "knn")
-        settled, pending = [], q
-        while True:
-            last = w > diag + 1e-9
-            cells_t = merged.withColumn("_cell", F.array(*[F.floor(F.col(f"_f{i}") / w).cast("long")
-                                                            for i in dims]))
-            probe = pending.withColumn("_c", F.array(*[F.floor(F.col(f"_q{i}") / w).cast("long")
-                                                       for i in dims]))
-            for j in range(len(dims)):
-                probe = probe.withColumn(f"_o{j}", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))))
-            probe = probe.withColumn("_cell", F.array(*[F.col("_c")[j] + F.col(f"_o{j}")
-                                                        for j in range(len(dims))]))
-            dist = F.sqrt(sum((F.col(f"_q{i}") - F.col(f"_f{i}")) ** 2 for i in range(d)))
-            cand = (probe.join(cells_t, "_cell", "inner")
-                    .select("_qid", dist.alias("_d"), F.explode("_ids").alias("_m"))
-                    .select("_qid", "_d", F.col("_m._tid").alias("_tid"), F.col("_m._tl").alias("_tl")))
-            wq = Window.partitionBy("_qid").orderBy("_d", "_tid")
-            top = cand.withColumn("_rank", F.row_number().over(wq)).where(F.col("_rank") <= k)
-            kth = top.groupBy("_qid").agg(F.count(F.lit(1)).alias("_m"), F.max("_d").alias("_dk"))
-            ok = kth.where(((F.col("_m") >= k) & (F.col("_dk") < w)) | F.lit(last)).select("_qid")
-            # written tables cut the lineage between rounds (recomputation stays exact)
-            round_dir = f"{scratch}/round{len(settled)}"
-            top.join(ok, "_qid", "left_semi").write.mode("overwrite").parquet(f"{round_dir}/settled")
-            settled.append(spark.read.parquet(f"{round_dir}/settled"))
-            if last:
-                break
-            pending.join(ok, "_qid", "left_anti").write.mode("overwrite").parquet(f"{round_dir}/pending")
-            pending = spark.read.parquet(f"{round_dir}/pending")
-            if pending.limit(1).count() == 0:
-                break
-            w *= 2
-        out = settled[0]
-        for part in settled[1:]:
-            out = out.unionByName(part)
-        return out.select(F.col("_qid").alias(qid), "_rank", "_tid", "_tl", "_d")
-
-    def transform(self, queries: DataFrame, qid: str, keep_label: str | None = None) -> DataFrame:
-        """Predicted label (majority of the k nearest; ties to the first label) and its vote share."""
-        k = self.est.k
-        nb = self.neighbours(queries, qid)
-        votes = nb.groupBy(qid, "_tl").agg(F.count(F.lit(1)).alias("_v"))
-        best = votes.groupBy(qid).agg(F.min_by(F.struct("_tl", "_v"),
-                                               F.struct((-F.col("_v")).alias("nv"), F.col("_tl"))).alias("_b"))
-        res = best.select(qid, F.col("_b._tl").alias("predicted"),
-                          (F.col("_b._v") / F.lit(float(k))).alias("probability"))
-        if keep_label:
-            res = queries.select(col_of(qid).alias(qid), col_of(keep_label).cast("string").alias(keep_label)).join(
-                res, qid, "inner").select(qid, keep_label, "predicted", "probability")
-        return res
-
-
 def approx_knn_predict(train: DataFrame, queries: DataFrame, features: Sequence[str], label: str,
                        id_col: str, k: int = 5, bucket_length: float = 1.0, num_tables: int = 3,
                        threshold: float = 1.0, seed: int = SEED) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from featurelab.operators import association as asc
 from featurelab.operators import distributions as dist
-from featurelab.operators import models, profile, roles, significance
+from featurelab.operators import models, neighbours, profile, roles, significance
 from featurelab.operators.order import rank_by
 from featurelab.operators.prepare import cast_columns, complete_cases
 from featurelab.operators.response import Axis, decile_mean_diff, mean_diff
@@ -288,7 +288,7 @@ def flower_classifier_study(spark: SparkSession, data_dir: str, out_dir: str | N
     results.append(("random_forest", models.predict_labels(rf, scaled, ["flower_id"], "species")))
     dt = models.fit_decision_tree(scaled, FLOWER_FEATURES, "species", max_depth=30)
     results.append(("decision_tree", models.predict_labels(dt, scaled, ["flower_id"], "species")))
-    knn = models.KNNClassifier(FLOWER_FEATURES, "species", "flower_id", k=5).fit(scaled)
+    knn = neighbours.KNNClassifier(FLOWER_FEATURES, "species", "flower_id", k=5).fit(scaled)
     results.append(("knn", knn.transform(scaled, "flower_id", keep_label="species")))
     acc = spark.createDataFrame([(name, n_rows, models.accuracy(p, "species")) for name, p in results],
                                 "model string, n_rows long, training_accuracy double")

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from featurelab.operators import models
+from featurelab.operators import models, neighbours
 from featurelab.plans import modeling, screening
 from featurelab.sources.tables import read_table
 
@@ -50,7 +50,7 @@ def test_knn_is_exact_with_duplicates_and_a_hot_cell(spark):
     train = spark.createDataFrame(pts, "id long, x double, y double, lab string")
     queries = [(1000 + i, float(x), float(y)) for i, (x, y) in enumerate(rng.normal(0, 6, (25, 2)))]
     qdf = spark.createDataFrame(queries, "id long, x double, y double")
-    nb = models.KNNClassifier(["x", "y"], "lab", "id", k=5, cell_rows=1.0).fit(train).neighbours(qdf, "id")
+    nb = neighbours.KNNClassifier(["x", "y"], "lab", "id", k=5, cell_rows=2).fit(train).neighbours(qdf, "id")
     got = {}
     for r in nb.collect():
         got.setdefault(r["id"], []).append((r["_rank"], r["_tid"]))
@@ -62,6 +62,30 @@ def test_knn_is_exact_with_duplicates_and_a_hot_cell(spark):
         assert [t for _, t in sorted(got[qid])] == want
 
 
+def test_knn_is_exact_with_skewed_features_and_ties(spark):
+    rng = np.random.default_rng(8)
+    draw = lambda n: np.column_stack([np.exp(rng.normal(0, 1.5, (n, 3))).round(1), rng.integers(0, 3, (n, 3))])
+    points, asked = draw(3000), draw(200)
+    names = [f"x{i}" for i in range(6)]
+    table = lambda rows: spark.createDataFrame([(i, "a", *map(float, r)) for i, r in enumerate(rows)],
+                                               "id long, lab string, " + ", ".join(f"{c} double" for c in names))
+    missing = spark.createDataFrame([(9999, "a", None, *[0.0] * 5)], table(asked[:1]).schema)
+    model = neighbours.KNNClassifier(names, "lab", "id", k=5, cell_rows=50).fit(table(points).union(missing))
+    found = model.neighbours(table(asked).union(missing), "id").toPandas().sort_values(["id", "_rank"])
+    away = np.sqrt(sum((asked[:, i, None] - points[:, i]) ** 2 for i in range(6)))
+    expected = [np.lexsort((np.arange(3000), row))[:5] for row in away]
+    assert (found["_tid"].to_numpy().reshape(-1, 5) == np.array(expected)).all()
+    few = neighbours.KNNClassifier(names, "lab", "id", k=5).fit(table(points[:3]))
+    assert few.neighbours(table(asked), "id").count() == 3 * 200
+    assert neighbours.KNNClassifier(names, "lab", "id").fit(table(points).limit(0)).neighbours(table(asked), "id").count() == 0
+
+
+def test_every_approximate_vote_has_k_neighbours(spark, sf001):
+    votes = modeling.approx_knn_classifier(spark, sf001).toPandas()
+    exact = modeling.knn_classifier(spark, sf001).toPandas()
+    assert (votes["neighbours"] == 5).all() and len(votes) == len(exact)
+
+
 def test_qda_matches_numpy(spark, sf001):
     train, test = _flower_split(spark, sf001)
     got = {r["flower_id"]: (r["predicted"], r["probability"])
