@@ -86,12 +86,18 @@ def contingency_cells(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFr
 
 
 def chi_square(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """χ², φ² and (2 × 2 tables with all cells) Yates' χ² of each pair of categorical columns.
+    """χ², φ² and (2 × 2 tables) Yates' χ² of each pair of categorical columns.
 
     χ² = n (Σ O² / (R C) − 1) over occurring cells, which accounts for empty
     cells without materialising them.  A one-level side gives χ² = 0, and rounding
-    never makes χ² negative.
+    never makes χ² negative.  All cells of a 2 × 2 table are equally far from
+    their expected counts, so Yates' χ² needs no empty cell either.
     """
+    return _chi_square(df, pairs).drop("cells")
+
+
+def _chi_square(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """:func:`chi_square` with the number of occurring ``cells``."""
     cells = contingency_cells(df, pairs)
     rows = cells.groupBy("pid", "va").agg(F.sum("O").alias("row_total"))
     cols = cells.groupBy("pid", "vb").agg(F.sum("O").alias("col_total"))
@@ -99,22 +105,22 @@ def chi_square(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
                                    F.count_distinct("vb").alias("c"), F.count(F.lit(1)).alias("cells"))
     full = cells.join(rows, ["pid", "va"]).join(cols, ["pid", "vb"]).join(per, "pid")
     e = F.col("row_total") * F.col("col_total") / F.col("n")
-    yates_term = F.pow(F.greatest(F.lit(0.0), F.abs(F.col("O") - e) - 0.5), 2) / e
     agg = full.groupBy("pid").agg(
         F.first("n").alias("n"), F.first("r").alias("r"), F.first("c").alias("c"),
         F.first("cells").alias("cells"),
         F.sum(F.pow(F.col("O"), 2) / (F.col("row_total") * F.col("col_total"))).alias("q"),
-        F.sum(yates_term).alias("yates"))
+        F.max(F.greatest(F.lit(0.0), F.abs(F.col("O") - e) - 0.5)).alias("away"),
+        F.sum(F.col("O") / F.pow("row_total", 2)).alias("rows"), F.sum(F.col("O") / F.pow("col_total", 2)).alias("cols"))
     chi2 = F.when((F.col("r") <= 1) | (F.col("c") <= 1), F.lit(0.0)).otherwise(
         F.greatest(F.lit(0.0), F.col("n") * (F.col("q") - 1)))
-    yates = F.when((F.col("r") == 2) & (F.col("c") == 2) & (F.col("cells") == 4), F.col("yates"))
+    yates = F.when((F.col("r") == 2) & (F.col("c") == 2), F.pow("away", 2) * F.col("n") * F.col("rows") * F.col("cols"))
     spark = df.sparkSession
     names = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)],
                                   "pid int, a string, b string")
     out = agg.select("pid", F.col("n").cast("long"), F.col("r").cast("int"), F.col("c").cast("int"),
-                     chi2.alias("chi2"), yates.alias("chi2_yates"))
+                     chi2.alias("chi2"), yates.alias("chi2_yates"), "cells")
     return names.join(out, "pid").select("a", "b", "n", "r", "c", "chi2",
-                                         (F.col("chi2") / F.col("n")).alias("phi2"), "chi2_yates")
+                                         (F.col("chi2") / F.col("n")).alias("phi2"), "chi2_yates", "cells")
 
 
 def _positive_sqrt(num, den):
@@ -130,12 +136,12 @@ def corrected_terms(chi: DataFrame) -> DataFrame:
                                   - (F.col("r") - 1) * (F.col("c") - 1) / n1)).alias("_phi2c"),
         F.when(n1 > 0, F.col("r") - F.pow(F.col("r") - 1, 2) / n1).alias("_rc"),
         F.when(n1 > 0, F.col("c") - F.pow(F.col("c") - 1, 2) / n1).alias("_cc"),
-        (F.coalesce(F.col("chi2_yates"), F.col("chi2")) / F.col("n")).alias("_phi2p"))
+        (F.when(F.col("cells") == 4, F.coalesce("chi2_yates", "chi2")).otherwise(F.col("chi2")) / F.col("n")).alias("_phi2p"))
 
 
 def cramers_v(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Cramér's V of each pair, bias-corrected and plain; NULL when its divisor is not positive."""
-    t = corrected_terms(chi_square(df, pairs))
+    t = corrected_terms(_chi_square(df, pairs))
     return t.select(
         "a", "b",
         _positive_sqrt(F.col("_phi2c"), F.least(F.col("_rc") - 1, F.col("_cc") - 1)).alias("v_corrected"),
@@ -145,7 +151,7 @@ def cramers_v(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
 
 def tschuprows_t(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Tschuprow's T of each pair, bias-corrected and plain."""
-    t = corrected_terms(chi_square(df, pairs))
+    t = corrected_terms(_chi_square(df, pairs))
     prod_c = (F.col("_rc") - 1) * (F.col("_cc") - 1)
     prod_p = ((F.col("r") - 1) * (F.col("c") - 1)).cast("double")
     return t.select(

@@ -366,13 +366,17 @@ per AS (SELECT a, b, SUM(o) AS n, COUNT(DISTINCT va) AS r, COUNT(DISTINCT vb) AS
 chi AS (
   SELECT cells.a, cells.b, ANY_VALUE(per.n) AS n, ANY_VALUE(per.r) AS r, ANY_VALUE(per.c) AS c,
     ANY_VALUE(per.ncell) AS ncell, SUM(o * o / (rs * cs)) AS q,
-    SUM(power(greatest(0.0, abs(o - rs * cs / per.n) - 0.5), 2) / (rs * cs / per.n)) AS yq
+    SUM(power(greatest(0.0, abs(o - rs * cs / per.n) - 0.5), 2) / (rs * cs / per.n)) AS yq,
+    -- in a 2 x 2 table with an empty cell, that cell's expected count is the rest of n
+    ANY_VALUE(per.n) - SUM(rs * cs / per.n) AS empty_e
   FROM cells JOIN rt USING (a, b, va) JOIN ct USING (a, b, vb) JOIN per USING (a, b) GROUP BY ALL
 ),
 stats AS (
   SELECT a, b, CAST(n AS BIGINT) AS n, CAST(r AS INTEGER) AS r, CAST(c AS INTEGER) AS c,
     CASE WHEN r <= 1 OR c <= 1 THEN 0.0 ELSE n * (q - 1) END AS chi2,
-    CASE WHEN r = 2 AND c = 2 AND ncell = 4 THEN yq END AS chi2_yates
+    CASE WHEN r = 2 AND c = 2 THEN yq + CASE WHEN ncell = 4 THEN 0.0 WHEN ncell = 3
+      THEN power(greatest(0.0, empty_e - 0.5), 2) / empty_e
+      ELSE 2 * power(greatest(0.0, empty_e / 2 - 0.5), 2) / (empty_e / 2) END END AS chi2_yates, ncell
   FROM chi
 )"""
 
@@ -385,7 +389,7 @@ t AS (
   SELECT a, b, n, r, c,
     greatest(0.0, chi2 / n - (r - 1) * (c - 1) / (n - 1)) AS phi2c,
     r - power(r - 1, 2) / (n - 1) AS rc, c - power(c - 1, 2) / (n - 1) AS cc,
-    coalesce(chi2_yates, chi2) / n AS phi2p
+    CASE WHEN ncell = 4 THEN coalesce(chi2_yates, chi2) ELSE chi2 END / n AS phi2p
   FROM stats
 )"""
 

@@ -1,7 +1,6 @@
-"""Incremental and streaming maintenance of the rate and training tables.
+"""Tables that follow a stream of rows: trailing averages, the training table and current scores.
 
-Results live in versioned Parquet tables (``v<batch id>`` folders with a
-``_SUCCESS`` marker).  A micro-batch reads the newest complete version older
-than itself, so re-running a batch after a failure rewrites the same version
-with the same content: restarts neither lose nor double count rows.
+Spark keeps what a key has received as streaming state. A micro-batch sees the keys that it
+touched and writes only the rows that these change, into a folder of its own. A batch that runs again after a
+failure replaces its folder, so restarts neither lose nor double count rows.
 """

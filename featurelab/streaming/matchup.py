@@ -1,55 +1,41 @@
-"""Streaming training table: pitching rows and score reports arrive late, twice or never."""
+"""The training table that follows two streams: pitching rows and score reports arrive late, twice or never.
+
+The state of a game is its set of pitching rows and its latest report. A game appears once
+both sides and a report have arrived; a later report replaces the label.
+"""
 
 from __future__ import annotations
 
+import os
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelab.operators.matchup import latest_report
 from featurelab.sources.schemas import SCHEMAS
-from featurelab.streaming.versioned import VersionedTable
+from featurelab.streaming.changes import follow, newest, write_changes
 
 
-def update_matchup(spark: SparkSession, batch: DataFrame, batch_id: int, game: DataFrame,
-                   pitching: VersionedTable, reports: VersionedTable, result: VersionedTable,
-                   build) -> None:
-    """Merge a batch of pitching rows and reports; rebuild the rows of the games it touches.
+def run_matchup_stream(spark: SparkSession, pitching_dir: str, boxscore_dir: str, game: DataFrame, out_dir: str,
+                       build: Callable[[DataFrame, DataFrame, DataFrame], DataFrame], files_per_batch: int = 1) -> DataFrame:
+    """Process the files of both feeds that arrived and return the current training table.
 
-    A game appears once both sides and a report have arrived; a later report
-    replaces the label.
+    ``build`` makes the table's rows from pitching rows, games and reports.
     """
-    p_cols = SCHEMAS["team_pitching_counts"].fieldNames()
-    b_cols = SCHEMAS["boxscore"].fieldNames()
-    p_new = batch.where(F.col("_kind") == "p").select("_p.*").select(*p_cols).distinct()
-    b_new = batch.where(F.col("_kind") == "b").select("_b.*").select(*b_cols)
-    p_old, b_old = pitching.latest(before=batch_id), reports.latest(before=batch_id)
-    p_all = p_new if p_old is None else p_old.unionByName(p_new).distinct()
-    b_all = latest_report(b_new if b_old is None else b_old.unionByName(b_new))
-    p_all = pitching.write(batch_id, p_all)
-    b_all = reports.write(batch_id, b_all.select(*b_cols))
-    touched = p_new.select("game_id").unionByName(b_new.select("game_id")).distinct()
-    rebuilt = build(p_all.join(touched, "game_id", "left_semi"), game,
-                    b_all.join(touched, "game_id", "left_semi"))
-    old = result.latest(before=batch_id)
-    merged = rebuilt if old is None else old.join(touched, "game_id", "left_anti").unionByName(rebuilt)
-    result.write(batch_id, merged)
-
-
-def run_matchup_stream(spark: SparkSession, pitching_dir: str, boxscore_dir: str, game: DataFrame,
-                       out_dir: str, checkpoint: str, build, files_per_batch: int = 1) -> DataFrame:
-    """Process both feeds as one stream and return the current training table."""
-    p = (spark.readStream.schema(SCHEMAS["team_pitching_counts"])
-         .option("maxFilesPerTrigger", files_per_batch).parquet(pitching_dir))
-    b = (spark.readStream.schema(SCHEMAS["boxscore"])
-         .option("maxFilesPerTrigger", files_per_batch).parquet(boxscore_dir))
-    null_b = F.lit(None).cast(SCHEMAS["boxscore"])
-    null_p = F.lit(None).cast(SCHEMAS["team_pitching_counts"])
-    both = (p.select(F.lit("p").alias("_kind"), F.struct(*p.columns).alias("_p"), null_b.alias("_b"))
-            .unionByName(b.select(F.lit("b").alias("_kind"), null_p.alias("_p"), F.struct(*b.columns).alias("_b"))))
-    stores = [VersionedTable(spark, f"{out_dir}/{n}") for n in ("pitching", "reports", "result")]
-    game = game.cache()
-    query = (both.writeStream.option("checkpointLocation", checkpoint)
-             .foreachBatch(lambda df, bid: update_matchup(spark, df, bid, game, *stores, build))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return stores[2].latest()
+    feed = lambda name, folder: (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+                                 .parquet(folder))
+    sides = feed("team_pitching_counts", pitching_dir)
+    reports = feed("boxscore", boxscore_dir)
+    both = sides.select("game_id", F.struct(*sides.columns).alias("side")).unionByName(
+        reports.select("game_id", F.struct(*reports.columns).alias("report")), allowMissingColumns=True)
+    states = both.groupBy("game_id").agg(F.collect_set("side").alias("sides"), F.max_by("report", "report.updated_at").alias("report"))
+    folder = os.path.join(out_dir, "games")
+
+    def update(changed: DataFrame, batch: int) -> None:
+        changed = changed.where("report IS NOT NULL AND size(sides) > 1").persist()
+        write_changes(build(changed.select(F.explode("sides").alias("s")).select("s.*"), game, changed.select("report.*")), folder, batch)
+        changed.unpersist()
+
+    follow(states, out_dir, update)
+    table = spark.read.parquet(folder)
+    return newest(table, ["game_id"]).select([c for c in table.columns if c != "batch"])

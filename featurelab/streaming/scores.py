@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from featurelab.operators.matchup import home_win
 from featurelab.sources.schemas import SCHEMAS
+from featurelab.streaming.changes import follow, newest, write_changes
 
 
 def scores_from_stream(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -26,16 +27,11 @@ def scores_from_stream(spark: SparkSession, source_dir: str, out_dir: str, files
     report = F.struct(*[c for c in reports.columns if c != "game_id"])
     latest = reports.groupBy("game_id").agg(F.max_by(report, "updated_at").alias("report"),
                                             F.size(F.collect_set("updated_at")).cast("long").alias("n_reports"))
-    changes = os.path.join(out_dir, "changes")
-    query = (latest.writeStream.outputMode("update").option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
-             .foreachBatch(lambda rows, batch: rows.write.mode("overwrite").parquet(os.path.join(changes, f"batch={batch}")))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    follow(latest, out_dir, lambda rows, batch: write_changes(rows, os.path.join(out_dir, "changes"), batch))
     return current_table(spark, out_dir)
 
 
 def current_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """One row per game: its newest change."""
-    changes = spark.read.parquet(os.path.join(out_dir, "changes"))
-    newest = changes.groupBy("game_id").agg(F.max_by(F.struct("report", "n_reports"), "batch").alias("r"))
-    return newest.select("game_id", "r.report.*", home_win("r.report.winner_home_or_away").alias("home_win"), "r.n_reports")
+    current = newest(spark.read.parquet(os.path.join(out_dir, "changes")), ["game_id"])
+    return current.select("game_id", "report.*", home_win("report.winner_home_or_away").alias("home_win"), "n_reports")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 
 from featurelab.operators import association as asc
@@ -96,9 +97,12 @@ def test_association(small):
     assert close(v["v_corrected"], 0.489898) and close(v["v_plain"], 0.632456)
     t = one(asc.tschuprows_t(small, [("a", "b")]))
     assert close(t["t_corrected"], 0.422949) and close(t["t_plain"], 0.531830)
-    # b x y is 2 x 2 but the cell (u, 1) is empty, so Yates' correction does not apply
+    # b x y is 2 x 2 with an empty cell: it counts in Yates' value, and Cramer's V takes the plain one
     c = one(asc.chi_square(small.withColumn("yy", small["y"].cast("string")), [("b", "yy")]))
-    assert close(c["chi2"], 8.571429) and c["chi2_yates"] is None
+    table = small.toPandas().groupby(["b", "y"]).size().unstack(fill_value=0).to_numpy()
+    expected = table.sum(axis=1, keepdims=True) * table.sum(axis=0) / table.sum()
+    yates = (np.maximum(abs(table - expected) - 0.5, 0) ** 2 / expected).sum()
+    assert close(c["chi2"], 8.571429) and close(c["chi2_yates"], yates)
     v = one(asc.cramers_v(small.withColumn("yy", small["y"].cast("string")), [("b", "yy")]))
     assert close(v["v_corrected"], 0.828079) and close(v["v_plain"], math.sqrt(8.571429 / 12))
 
