@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurelab.functions.exprs import col_of
-from featurelab.operators.order import global_rank
+from featurelab.operators.order import cut_at_ranks
 
 SEED = 1234
 
@@ -37,12 +37,12 @@ def ordered_split(df: DataFrame, order_by: Sequence[str], test_fraction: float =
                   out: str = "split") -> DataFrame:
     """Label the last ceil(test_fraction n) rows in ``order_by`` order 'test', the rest 'train'.
 
-    The order key should be unique; ranks come from a distributed sort.
+    The order key should be unique. Only the key of the first test row is sought; no row is ranked.
     """
     n = df.count()
-    n_test = int(math.ceil(test_fraction * n))
-    ranked = global_rank(df, order_by, out="_rank")
-    return ranked.withColumn(out, F.when(F.col("_rank") > n - n_test, "test").otherwise("train")).drop("_rank")
+    first = n - int(math.ceil(test_fraction * n)) + 1
+    cut = cut_at_ranks(df, order_by, [first] if first <= n else [], "_test")
+    return cut.withColumn(out, F.when(F.col("_test") > 0, "test").otherwise("train")).drop("_test")
 
 
 class Standardizer(Estimator, DefaultParamsReadable, DefaultParamsWritable):

@@ -10,6 +10,7 @@ its tie-break) is unique.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +18,9 @@ from pyspark.sql import functions as F
 
 from featurelab.functions.exprs import col_of
 
+#: Ranges that are counted at once in the search for a rank, and rows among which it ends.
+SEARCH_RANGES, SOUGHT_ROWS = 500, 20_000
+
 
 def _split_points(df: DataFrame, keys: Sequence[str], n_ranges: int, total: int) -> list[tuple]:
     """Approximate range bounds of the composite key from a bounded random sample."""
@@ -81,6 +85,44 @@ def global_rank(df: DataFrame, order_by: Sequence[str], group_by: Sequence[str]
             .drop("_b", "_rn", "_off"))
 
 
+def _keys_at(df: DataFrame, keys: Sequence[str], ranks: Sequence[int]) -> list[tuple] | None:
+    """The order keys of the rows at these 1-based ranks, or None if such a row ties with the one before it.
+
+    Each pass counts the rows between sampled keys and goes on with the ranges that hold a
+    sought rank, until few rows are left. Rows are counted, never sorted.
+    """
+    rows, total = df.select(*[col_of(k).alias(f"k{i}") for i, k in enumerate(keys)]), df.count()
+    names, types = rows.columns, [t.dataType for t in rows.schema]
+    while total > SOUGHT_ROWS:
+        bounds = _split_points(rows, names, SEARCH_RANGES, total)
+        ranged = rows.withColumn("_b", _range_of(F.struct(*names), bounds, types))
+        counts = dict(ranged.groupBy("_b").count().collect())
+        upto = dict(zip(sorted(counts), itertools.accumulate(counts[b] for b in sorted(counts))))
+        place = [next(b for b in upto if upto[b] >= r) for r in ranks]
+        kept = sorted(set(place))
+        start = dict(zip(kept, itertools.accumulate([0, *(counts[b] for b in kept)])))
+        ranks = [r - (upto[b] - counts[b]) + start[b] for r, b in zip(ranks, place)]
+        if sum(counts[b] for b in kept) == total:
+            return None
+        rows, total = ranged.where(F.col("_b").isin(kept)).drop("_b"), sum(counts[b] for b in kept)
+    found = sorted(tuple(r) for r in rows.collect())
+    return None if any(r > 1 and found[r - 2] == found[r - 1] for r in ranks) else [found[r - 1] for r in ranks]
+
+
+def cut_at_ranks(df: DataFrame, order_by: Sequence[str], ranks: Sequence[int], out: str) -> DataFrame:
+    """Add ``out``: how many of ``ranks`` (ascending, from 1) are at or below the row's rank in ``order_by`` order.
+
+    The few rows at these ranks are found by counting, and all others are compared
+    with their keys. Only if keys repeat at a cut are all rows ranked. Key columns must not be NULL.
+    """
+    keys = _keys_at(df, order_by, ranks) if ranks else []
+    if keys is not None:
+        key = F.struct(*[col_of(k).alias(f"k{i}") for i, k in enumerate(order_by)])
+        return df.withColumn(out, _range_of(key, keys, [df.schema[k].dataType for k in order_by]))
+    reached = sum((F.col("_rank") >= r).cast("int") for r in ranks)
+    return global_rank(df, order_by, out="_rank").withColumn(out, reached).drop("_rank")
+
+
 def rank_by(df: DataFrame, metric: str, out: str = "rank", ties: Sequence[str] = (),
             partition_by: Sequence[str] = (), absolute: bool = False,
             ascending: bool = False) -> DataFrame:

@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurelab.functions.exprs import col_of
-from featurelab.operators.binning import Edges, bin_index, count_bin, sturges
-from featurelab.operators.order import global_rank
+from featurelab.operators.binning import Edges, bin_index, sturges
+from featurelab.operators.order import cut_at_ranks
 
 
 @dataclass(frozen=True)
@@ -179,8 +179,8 @@ def decile_mean_diff(df: DataFrame, response: str, predictors: Sequence[str], ti
                      k: int = 10, **options) -> DataFrame:
     """Score continuous predictors on equal-count bins of their ranks (ties by ``tiebreak``).
 
-    Each predictor is ranked over its own non-NULL rows with one distributed
-    sort of the long table; the bin is max(1, ceil(k (r - 1) / (N - 1))).
+    The bin of rank r among a predictor's N non-NULL rows is max(1, ceil(k (r - 1) / (N - 1))). Only the
+    first key of each bin is sought, for all predictors at once; no row is ranked.
     """
     spark = df.sparkSession
     entries = F.array(*[F.when(col_of(p).isNotNull() & col_of(response).isNotNull(),
@@ -190,9 +190,14 @@ def decile_mean_diff(df: DataFrame, response: str, predictors: Sequence[str], ti
                      F.explode(entries).alias("_e")).where(F.col("_e").isNotNull()).select(
         "_t", "_y", "_e.gid", "_e.x")
     counts = long.groupBy("gid").agg(F.count(F.lit(1)).alias("tot_n"), F.sum("_y").alias("tot_s"))
-    ranked = global_rank(long, ["x", "_t"], group_by=["gid"], out="_r").join(
-        counts.select("gid", F.col("tot_n").alias("_n")), "gid")
-    binned = ranked.withColumn("b1", count_bin(F.col("_r"), F.col("_n"), k))
+    ranks, start, earlier = [], 0, {}
+    for gid, n in sorted((r["gid"], r["tot_n"]) for r in counts.collect()):
+        earlier[gid] = len(ranks)
+        first = [i * (n - 1) // k + 2 for i in range(1, k)]
+        ranks += [start + r for r in first if r <= n]
+        start += n
+    before = F.element_at(F.create_map(*[F.lit(x) for pair in earlier.items() for x in pair]), F.col("gid")) if earlier else F.lit(0)
+    binned = cut_at_ranks(long, ["gid", "x", "_t"], ranks, "_cuts").withColumn("b1", (F.col("_cuts") - before + 1).cast("int"))
     cells = binned.groupBy("gid", "b1").agg(F.count(F.lit(1)).alias("n"), F.sum("_y").alias("s"),
                                             F.sum("x").alias("sx"))
     ks = spark.createDataFrame([(i, k) for i in range(len(predictors))], "gid int, K int")

@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from featurelab.operators.association import cramers_v, pearson_pairs, tschuprows_t
-from featurelab.operators.order import global_rank
+from featurelab.operators import order
+from featurelab.operators.order import cut_at_ranks, global_rank
 from featurelab.operators.profile import exact_quantiles
 from featurelab.operators.significance import logit_screen
 from featurelab.streaming.merge import annual_table, lifetime_table, merge_arrivals
@@ -67,3 +68,14 @@ def test_daily_merges_in_any_order_equal_one_merge(spark, tmp_path):
         once, daily = ({tuple(r) for r in table(spark, f"{tmp_path}/{d}").collect()} for d in ("once", "daily"))
         assert once == daily and once
     assert lifetime_table(spark, f"{tmp_path}/once").where("at_bats <> 24").count() == 0
+
+
+@pytest.mark.parametrize("repeated", [False, True])
+def test_cuts_by_rank_are_exact(spark, monkeypatch, repeated):
+    monkeypatch.setattr(order, "SOUGHT_ROWS", 50)
+    monkeypatch.setattr(order, "SEARCH_RANGES", 8)
+    rows = [(i * 7919 % 13, f"n{i * 31 % 997:03d}") for i in range(3000 if repeated else 997)]
+    ranks = [1, 2, 2, 300, 700, 990]
+    found = cut_at_ranks(spark.createDataFrame(rows, "a int, b string"), ["a", "b"], ranks, "cuts").collect()
+    expected = [(a, b, sum(r <= i for r in ranks)) for i, (a, b) in enumerate(sorted(rows), 1)]
+    assert sorted(map(tuple, found)) == expected
