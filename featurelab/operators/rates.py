@@ -86,6 +86,18 @@ def trailing_window(daily: DataFrame, entity: str, date: str, values: Sequence[s
     )
 
 
+def span_sums(daily: DataFrame, entity: str, date: str, values: Sequence[str], spans: Sequence[int]) -> DataFrame:
+    """Add ``<value>_<days>`` for each value and span: the entity's sum over the days ``[d - days, d - 1]``.
+
+    ``daily`` holds one row per entity and day with whole-number ``values``. A span's sum is the running total
+    before the day less the one before the span, so all spans come from one sort, and a
+    row costs the same however long they are.
+    """
+    order = Window.partitionBy(entity).orderBy(F.unix_date(F.col(date)))
+    upto = lambda v, days: F.coalesce(F.sum(v).over(order.rangeBetween(Window.unboundedPreceding, -days - 1)), F.lit(0))
+    return daily.select("*", *[(upto(v, 0) - upto(v, days)).alias(f"{v}_{days}") for days in spans for v in values])
+
+
 def trailing_sums(df: DataFrame, entity: str, date: str, values: Sequence[str], days: int = 100,
                   event: str | None = None, where: Column | None = None,
                   keep_empty: bool = False, count_out: str = "n_prior") -> DataFrame:
@@ -150,16 +162,3 @@ def rolling_rate_at(df: DataFrame, entity: str, date: str, num: str, den: str, e
         F.col("_anchor").alias(date),
         ratio(num, den).alias(out),
     )
-
-
-def one_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
-                latest: bool = False) -> DataFrame:
-    """Keep one row per key: the one with the smallest (or, with ``latest``, largest) order key.
-
-    A repeatable replacement for ``GROUP BY`` without aggregates.
-    """
-    others = [c for c in df.columns if c not in keys]
-    payload = F.struct(*[col_of(c) for c in others])
-    ordering = F.struct(*[col_of(c) for c in order_by])
-    pick = F.max_by(payload, ordering) if latest else F.min_by(payload, ordering)
-    return df.groupBy(*keys).agg(pick.alias("_row")).select(*keys, "_row.*")

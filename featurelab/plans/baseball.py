@@ -9,6 +9,7 @@ Every job first drops exact repeats; jobs that need a game date join to
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -419,7 +420,7 @@ WHERE h.home_team = 1 AND h.rn = 1
 """
 
 
-def rolling_batting_average_job(spark: SparkSession, data_dir: str, out_dir: str, days: int = DAYS) -> DataFrame:
+def rolling_batting_average_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, days: int = DAYS) -> DataFrame:
     """The rolling average as one entry point: read, keep the joined input on disk, run the
     saved pipeline stage, show previews, and write the result.
 
@@ -432,6 +433,7 @@ def rolling_batting_average_job(spark: SparkSession, data_dir: str, out_dir: str
 
     from featurelab.operators.stages import RollingRate
 
+    out_dir = out_dir or fresh_folder(spark, "rolling_batting_average")
     b = batter_games(spark, data_dir).persist(StorageLevel.DISK_ONLY)
     b.createOrReplaceTempView("batter_game")
     b.orderBy("batter", "game_id").show(25)
@@ -444,6 +446,51 @@ def rolling_batting_average_job(spark: SparkSession, data_dir: str, out_dir: str
     return spark.read.parquet(os.path.join(out_dir, "rolling"))
 
 
+def lookback_span_study(spark: SparkSession, data_dir: str, spans: tuple[int, ...] = (7, 15, 30, 60, 100, 200, 365, 1000)) -> DataFrame:
+    """How well the trailing average over each number of days foretells a batter's next game.
+
+    One row per span. ``coverage`` is the share of batter rows with at-bats that have an average. ``error`` is the
+    mean squared error per at-bat, over the ``n_scored`` rows for which all spans have an average.
+    """
+    eligible = (F.col("at_bat") > 0) & F.col("hit").between(0, F.col("at_bat"))
+    if_eligible = lambda c: F.coalesce(F.sum(F.when(eligible, c)), F.lit(0)).cast("long")
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long")
+    # All rows of a batter's day share one average, so their sums are enough to score it.
+    daily = batter_games(spark, data_dir).groupBy("batter", "local_date").agg(
+        total("hit").alias("hits"), total("at_bat").alias("at_bats"), F.count("hit").alias("hit_rows"),
+        if_eligible(F.lit(1)).alias("n"), if_eligible(F.col("hit")).alias("scored_hits"), if_eligible(F.col("at_bat")).alias("scored_at_bats"))
+    sums = rates.span_sums(daily, "batter", "local_date", ["hits", "at_bats", "hit_rows"], spans)
+    average = {k: F.when(F.col(f"hit_rows_{k}") > 0, ratio(f"hits_{k}", f"at_bats_{k}")) for k in spans}
+    rows = sums.where("n > 0").select("n", "scored_hits", "scored_at_bats", F.lit(True).alias("all"), *[p.alias(f"p_{k}") for k, p in average.items()])
+    scored = reduce(lambda a, b: a & b, [F.col(f"p_{k}").isNotNull() for k in spans])
+    missed = lambda p: F.col("scored_hits") * F.pow(1 - p, 2) + (F.col("scored_at_bats") - F.col("scored_hits")) * F.pow(p, 2)
+    found = rows.agg(
+        F.sum("n").alias("n"), total(F.when(scored, F.col("n"))).alias("n_scored"), F.sum(F.when(scored, F.col("scored_at_bats"))).alias("at_bats"),
+        *[total(F.when(F.col(f"p_{k}").isNotNull(), F.col("n"))).alias(f"covered_{k}") for k in spans],
+        *[F.sum(F.when(scored, missed(F.col(f"p_{k}")))).alias(f"missed_{k}") for k in spans])
+    per_span = [F.struct(F.lit(k).alias("span_days"), ratio(f"covered_{k}", "n").alias("coverage"), F.col("n_scored"),
+                         ratio(f"missed_{k}", "at_bats").alias("error")) for k in spans]
+    return found.select(F.explode(F.array(*per_span)).alias("s")).select("s.*")
+
+
+LOOKBACK_SPAN_STUDY_SQL = """
+WITH b AS (
+  SELECT bc.*, CAST(g.local_date AS DATE) AS day, row_number() OVER () AS id
+  FROM (SELECT DISTINCT * FROM batter_counts) bc JOIN game g ON g.game_id = bc.game_id WHERE g.local_date IS NOT NULL
+), e AS (SELECT * FROM b WHERE at_bat > 0 AND hit BETWEEN 0 AND at_bat),
+spans AS (SELECT unnest([7, 15, 30, 60, 100, 200, 365, 1000]) AS k),
+p AS (
+  SELECT e.id, s.k, e.hit, e.at_bat,
+    (SELECT CAST(SUM(h.hit) AS DOUBLE) / NULLIF(SUM(h.at_bat), 0) FROM b h
+     WHERE h.batter = e.batter AND h.day BETWEEN e.day - s.k AND e.day - 1) AS p
+  FROM e, spans s
+), f AS (SELECT *, COUNT(p) OVER (PARTITION BY id) = 8 AS scored FROM p)
+SELECT CAST(k AS INTEGER) AS span_days, COUNT(p) / COUNT(*) AS coverage, COUNT(*) FILTER (scored) AS n_scored,
+  SUM(hit * power(1 - p, 2) + (at_bat - hit) * power(p, 2)) FILTER (scored) / SUM(at_bat) FILTER (scored) AS error
+FROM f GROUP BY k
+"""
+
+
 def lineup_form_features(spark: SparkSession, data_dir: str, out_dir: str | None = None, days: int = DAYS) -> DataFrame:
     """Per dated game and side: batters in the lineup, those with a trailing average, and its mean.
 

@@ -23,6 +23,8 @@ CASES = [
     (bb.boxscore_current_scores, bb.BOXSCORE_CURRENT_SCORES_SQL),
     (bb.pregame_matchup_features, bb.PREGAME_MATCHUP_FEATURES_SQL),
     (bb.lineup_form_features, bb.LINEUP_FORM_FEATURES_SQL),
+    (bb.lookback_span_study, bb.LOOKBACK_SPAN_STUDY_SQL),
+    (bb.rolling_batting_average_job, bb.ROLLING_BATTING_AVERAGE_SQL),
     (va.team_pitching_validation, va.TEAM_PITCHING_VALIDATION_SQL),
     (va.batter_counts_validation, va.BATTER_COUNTS_VALIDATION_SQL),
     (va.duplicate_key_report, va.DUPLICATE_KEY_REPORT_SQL),

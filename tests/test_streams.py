@@ -7,9 +7,11 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from featurelab.plans import baseball, streaming_jobs
 from featurelab.sources.schemas import SCHEMAS
+from featurelab.streaming.profile import running_profile, store_days
 from featurelab.streaming.scores import scores_from_stream
 
 START = dt.datetime(2012, 1, 1, 19)
@@ -73,3 +75,25 @@ def test_scores_follow_the_stream_across_a_restart(spark, season, tmp_path):
     latest = reports.sort_values("updated_at").groupby("game_id").last()
     assert [r[0] for r in sorted(found)] == sorted(latest.index)
     assert all(r[1] == latest.loc[r[0], "home_runs"] for r in found)
+
+
+def test_profile_grows_by_day_without_counting_a_day_twice(spark, sf001, tmp_path):
+    out = str(tmp_path)
+    profile = streaming_jobs.growing_feed_profile(spark, sf001, out)
+    found = sorted(map(tuple, profile.collect()), key=str)
+    rows = spark.read.parquet(os.path.join(sf001, "batter_counts.parquet"))
+    again = rows.withColumn("day", F.to_date("loaded_at")).where("year(day) = 2012 AND month(day) < 8")
+    columns = ["batter", "game_id", "team_id", "at_bat", "hit", "home_run", "walk", "strikeout"]
+    store_days(again, "day", columns, out)
+    counts = lambda table: [(r[0], r[1], r[2], r[3]) for r in table]
+    assert counts(sorted(map(tuple, running_profile(spark, out).collect()), key=str)) == counts(found)
+    data = rows.toPandas()
+    arrived = data["loaded_at"].dt.date
+    assert len(found) == 8 * arrived.nunique()
+    for day, name, n_rows, n_nulls, n_distinct, *quartiles in found[::97] + found[-8:]:
+        so_far = data.loc[arrived <= day, name]
+        values = so_far.dropna().to_numpy()
+        assert (n_rows, n_nulls) == (len(so_far), len(so_far) - len(values))
+        assert abs(n_distinct - len(set(values))) <= 0.05 * len(set(values)) + 2
+        for p, v in zip((0.25, 0.5, 0.75), quartiles):
+            assert v in values and (values < v).sum() <= (p + 0.01) * len(values) and (values <= v).sum() >= (p - 0.01) * len(values)
