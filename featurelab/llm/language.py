@@ -88,15 +88,18 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
                        grams: int = 10_000) -> LanguageModel:
     """Learn word and n-gram frequencies from at most about ``max_docs`` labelled documents.
 
-    The documents are chosen by a hash of their id. ``vocabulary`` words per language
+    Each language has an equal part of them, chosen by a hash of the id, so a rare language keeps all of
+    its documents while there is room. ``vocabulary`` words per language
     and ``grams`` n-grams per language and length are kept, which bounds the model's
     size. Rows without a text or language teach nothing.
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")
                            ).where("text is not null and lang is not null")
-    n = rows.count()
-    if n > max_docs:
-        rows = rows.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(1e6 * max_docs / n))
+    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    if sum(sizes.values()) > max_docs:
+        shares = [(lang, int(1e6 * max_docs / len(sizes) / n)) for lang, n in sizes.items()]
+        chosen = F.broadcast(rows.sparkSession.createDataFrame(shares, "lang string, share long"))  # one row for each language
+        rows = rows.join(chosen, "lang").where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < F.col("share"))
     counts = keep(rows.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
                               .alias("item")).groupBy("lang", "item").agg(F.count("*").alias("n")), "word-counts")
     languages = sorted(r[0] for r in counts.select("lang").distinct().collect())

@@ -125,7 +125,7 @@ def fit_votes(votes: DataFrame, rules: list[Rule], rounds: int = 30) -> VoteMode
     Documents with equal votes are counted together first, so each round reads
     at most 3 ** len(rules) rows whatever the corpus. A few pseudo-votes for a
     trustworthy rule keep rates off 0 and 1. A rule never counts against its own
-    direction, and at least half of the documents are taken to be good.
+    direction, so good and bad can't change places, whatever their shares.
     """
     patterns = keep(votes.groupBy("votes").agg(F.count("*").alias("n")).coalesce(1), "vote-patterns")
     model = VoteModel(0.8, {r.name: 0.05 for r in rules}, {r.name: 0.5 for r in rules})
@@ -143,7 +143,7 @@ def fit_votes(votes: DataFrame, rules: list[Rule], rounds: int = 30) -> VoteMode
             g = (s[f"good_{i}_against"] + 0.5) / (s[f"good_{i}"] + 10)
             b = (s[f"bad_{i}_against"] + 5) / (s[f"bad_{i}"] + 10)
             on_good[r.name], on_bad[r.name] = min(g, b), max(g, b)
-        new = VoteModel(max(0.5, (s["good"] + 8) / (s["all"] + 10)), on_good, on_bad)
+        new = VoteModel((s["good"] + 8) / (s["all"] + 10), on_good, on_bad)
         moved = abs(new.prior - model.prior) + sum(abs(new.on_bad[k] - model.on_bad[k]) for k in on_bad)
         model = new
         if moved < 1e-3:

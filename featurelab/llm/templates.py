@@ -30,7 +30,7 @@ NUMBER = r"\d+(?:[.,:/]+\d+)*"
 UNIT = rf"(?i)(0{SPACE}+)(?:{'|'.join(sorted(UNITS, key=len, reverse=True))})(?={MARK}*(?:{SPACE}|$))"
 #: A capitalised word after a letter, digit or comma, so not at the start of a sentence.
 NAME = rf"(?<=[\p{{L}}\p{{N}},]{SPACE}){MARK}*(\p{{Lu}}\p{{Ll}}(?:[^\x20\x09-\x0D]*[\p{{L}}\p{{N}}%])?)"
-#: Items of fewer words are too common to tell a leak from chance.
+#: Items of fewer words occur in ordinary sentences too, so they count only where they stand alone on a line.
 SHORTEST_ITEM = 5
 #: Words other than details that a window with changed details needs; a mere list of names is no question.
 FIXED_WORDS = 2
@@ -78,6 +78,21 @@ def _item_words(benchmark: DataFrame, item_col: str, text_col: str) -> DataFrame
     return rows.where(F.size("words") >= SHORTEST_ITEM).select("key", "masked", "words", free.alias("free"))
 
 
+def _short_items(docs: DataFrame, benchmark: DataFrame, id_col: str, item_col: str, text_col: str) -> DataFrame | None:
+    """The documents with a line that consists of an item of under 5 words, in any case; None if there is no such item."""
+    line = lambda text: F.array_join(word_list(F.lower(text)), " ")
+    short = benchmark.select(F.col(item_col).alias("item"), line(F.col(text_col)).alias("line")).where(
+        (F.col("line") != "") & (F.size(F.split("line", " ")) < SHORTEST_ITEM))
+    if short.isEmpty():
+        return None
+    lines = docs.select(F.col(id_col).alias("id"), F.explode(F.split(text_col, r"[\n\r]+")).alias("_line")).where(
+        F.length("_line") > 0).select("id", line(F.col("_line")).alias("line"))
+    one = F.lit(1).cast("long")
+    return lines.join(small_side(keep(short.distinct(), "short-items")), "line").select("id", "item").distinct().select(
+        F.col("id").alias(id_col), F.col("item").alias(item_col), one.alias("n_windows"), one.alias("item_windows"),
+        F.lit(0).cast("long").alias("n_changed"))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, share: float = 0.5, enough: int = 13, run: int = 13,
                id_col: str = "doc_id", item_col: str = "item_id", text_col: str = "text") -> DataFrame:
     """(id, item, n_windows, item_windows, n_changed): the documents that hold benchmark items.
@@ -87,9 +102,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, share: flo
     or missing from a passage. Where a detail of the item stands for several in the passage,
     windows with the rarer ones don't count, unless they are word for word the same.
     ``n_changed`` counts changed details. Items shorter than ``width`` are matched as one
-    window; those under 5 words are not looked for. Null texts hold nothing. Repeated rows
-    give one result for each id and item.
+    window; those under 5 words must be a line of their own. Null texts hold nothing. Repeated rows
+    give one result for each id and item. Columns of ``docs`` may have any names.
     """
+    docs, benchmark = docs.select(id_col, text_col), benchmark.select(item_col, text_col)
+    long = _long_items(docs, benchmark, width, share, enough, run, id_col, item_col, text_col)
+    short = _short_items(docs, benchmark, id_col, item_col, text_col)
+    return long if short is None else long.unionByName(short)
+
+
+def _long_items(docs: DataFrame, benchmark: DataFrame, width: int, share: float, enough: int, run: int, id_col: str,
+                item_col: str, text_col: str) -> DataFrame:
+    """:func:`find_leaks` for items of 5 words or more."""
     items = keep(_item_words(benchmark, item_col, text_col), "benchmark-words")
     texts = docs.select(F.col(id_col).alias("key"), masked(F.col(text_col)).alias("masked"))
     widths = [r[0] for r in items.select(F.least(F.size("words"), F.lit(width))).distinct().collect()]
@@ -119,8 +143,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, share: flo
     passages = keep(passages.where(n_starts("windows") >= least), "passages")
 
     # The words of the passages: only the few documents that have one are read again.
-    held = passages.select(F.col("id").alias("key")).distinct()
-    doc_words = docs.join(small_side(held), F.col(id_col) == F.col("key"), "left_semi").select(
+    held = passages.select(F.col("id").alias("_held")).distinct()
+    doc_words = docs.join(small_side(held), F.col(id_col) == F.col("_held"), "left_semi").select(
         F.col(id_col).alias("id"), word_list(F.lower(text_col)).alias("doc_words")).distinct()
     item_words = items.select(F.col("key").alias("item"), "words", "free")
 

@@ -60,6 +60,14 @@ def test_votes_tell_bad_documents_from_good_ones(spark, texts):
     assert all((r["p_good"] >= 0.5) == (r["doc_id"] < len(good)) for r in judged)
 
 
+def test_votes_hold_when_most_documents_are_bad(spark, texts):
+    bad = ["buy$$$ now### the%%% best&&& " * 30 + str(i) for i in range(160)]
+    judged = quality_votes.judge(documents(spark, texts[:40] + bad)).collect()
+    assert all((r["p_good"] >= 0.5) == (r["doc_id"] < 40) for r in judged)
+    votes = spark.createDataFrame([([1] * 10,)] * 90 + [([0] * 10,)] * 10, "votes array<int>")
+    assert quality_votes.fit_votes(votes, quality_votes.default_rules()).prior < 0.25
+
+
 def test_simhash_groups_equal_brute_force(spark, texts):
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     prints = []
@@ -110,6 +118,14 @@ def test_changed_questions_are_found_and_inconsistent_ones_are_not(spark):
     assert templates.find_leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_short_items_are_found_as_lines(spark):
+    texts = ["Quiz:\n  Who was FIRST? \nNobody knows.", "They asked who was first in the race.", None, "who was first"]
+    assert leaked(spark, "Who was first?", texts) == [True, False, False, True]
+    docs = documents(spark, texts).withColumn("key", F.lit(1)).withColumn("item", F.lit("x"))
+    bench = spark.createDataFrame([(1, "Who was first?"), (2, " ".join(map(str, range(20))))], "item_id long, text string")
+    assert templates.find_leaks(docs, bench).count() == 2
+
+
 def leaked(spark, item, texts):
     """Which of the texts hold the item."""
     bench = spark.createDataFrame([(1, item)], "item_id long, text string")
@@ -228,6 +244,12 @@ def test_languages_of_unseen_texts(spark):
     assert got[900]["lang_pred"] == got[901]["lang_pred"] == "und" and all(0 <= r["score"] <= 1 for r in got.values())
 
 
+def test_rare_languages_are_learned_from_a_bounded_sample(spark):
+    rows = [(i, f"word{i % 50} plain text here", "aa") for i in range(2000)] + [(5000 + i, "zyx wvu tsr", "zz") for i in range(3)]
+    model = language.fit_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"), max_docs=100)
+    assert model.languages == ["aa", "zz"] and model.predict("zyx wvu")[0] == "zz"
+
+
 def test_url_rules_and_model(spark):
     urls = ["https://Shop.Example.com/en/1?q=/x#y", "http://www.example.com/en/2", "http://example.com", "ftp://b.net/es/x", None,
             "no scheme", "https://mega-casino-slots.example/bonus", "https://village-library.example/books", "http://a.net/fr"]
