@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurelab.functions.exprs import as_level, col_of
+from featurelab.operators.cross_products import pair_moments
+
+#: From this many pairs on, one blocked pass is cheaper than six expressions for each pair.
+WIDE_PAIRS = 100
 
 
 def unordered_pairs(columns: Sequence[str]) -> list[tuple[str, str]]:
@@ -22,6 +26,11 @@ def unordered_pairs(columns: Sequence[str]) -> list[tuple[str, str]]:
 
 def _pair_moments(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """One row per pair (x, y): regr_count, sxx, syy, sxy, avgx, avgy over rows with both non-NULL."""
+    if len(pairs) >= WIDE_PAIRS and all(x != y for x, y in pairs):
+        found = pair_moments(df, list(dict.fromkeys(c for pair in pairs for c in pair)))
+        turned = found.select(F.col("y").alias("x"), F.col("x").alias("y"), "n", F.col("syy").alias("sxx"),
+                              F.col("sxx").alias("syy"), "sxy", F.col("ay").alias("ax"), F.col("ax").alias("ay"))
+        return found.unionByName(turned).join(df.sparkSession.createDataFrame(list(pairs), "x string, y string"), ["x", "y"])
     aggs = []
     for i, (x, y) in enumerate(pairs):
         xc, yc = col_of(x).cast("double"), col_of(y).cast("double")
