@@ -63,21 +63,42 @@ TEXTS = [
              "documentation would be appreciated but is not required.\n2. Altered source versions must be plainly marked as "
              "such, and must not be misrepresented as being the original software.\n3. This notice may not be removed or "
              "altered from any source distribution."),
-    # Notices of one line
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("BSD-3-Clause", "Released under the 3-Clause BSD License."),
-    ("MPL-2.0", "Licensed under the Mozilla Public License, version 2.0."),
-    ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("AGPL-3.0-only", "This work is licensed under the GNU Affero General Public License, version 3."),
-    ("CC0-1.0", "Released under CC0 1.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 ]
 
+#: What notices call each licence.
+NAMES = {
+    "MIT": ["MIT", "MIT License", "Expat License"],
+    "Apache-2.0": ["Apache 2.0", "Apache License 2.0", "Apache License, Version 2.0", "Apache-2.0 License", "Apache 2"],
+    "BSD-2-Clause": ["BSD 2-Clause", "2-Clause BSD License", "BSD 2-Clause License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause", "3-Clause BSD License", "BSD 3-Clause License", "New BSD License"],
+    "ISC": ["ISC License"],
+    "MPL-2.0": ["MPL 2.0", "Mozilla Public License 2.0", "Mozilla Public License, version 2.0"],
+    "GPL-2.0-only": ["GPL v2", "GPLv2", "GPL 2.0", "GNU GPL v2", "GNU General Public License, version 2", "GNU General Public License v2.0"],
+    "GPL-3.0-only": ["GPL v3", "GPLv3", "GPL 3.0", "GNU GPL v3", "GNU General Public License, version 3", "GNU General Public License v3.0"],
+    "LGPL-3.0-only": ["LGPL v3", "LGPLv3", "GNU Lesser General Public License, version 3", "GNU Lesser General Public License v3.0"],
+    "AGPL-3.0-only": ["AGPL v3", "AGPLv3", "GNU Affero General Public License, version 3", "GNU Affero General Public License v3.0"],
+    "CC0-1.0": ["CC0", "CC0 1.0", "CC0 1.0 Universal"],
+    "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
+    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
+}
+#: How a line says that something is under a licence: who, then how.
+SUBJECTS = ["", *[f"{this} {thing} is " for this in ("This", "The") for thing in
+                  ("project", "software", "work", "code", "library", "program", "file", "document")]]
+VERBS = ["licensed under", "released under", "distributed under", "available under", "published under", "made available under"]
+FORMS = ["{}", "the {}", "a {}", "the terms of the {}", 'the {} (the "License")', "the {} - see the LICENSE file for details",
+         "the {} - see the [LICENSE](LICENSE) file for details", "the {} - see the [LICENSE.md](LICENSE.md) file for details"]
+
+
+def notices() -> list[tuple[str, str]]:
+    """(licence, line) for every usual way to name a licence in one line."""
+    stated = [(licence, f"{subject}{verb} {form.format(name)}") for licence, names in NAMES.items() for name in names
+              for subject in SUBJECTS for verb in VERBS for form in FORMS]
+    marked = [(licence, f"{label}: {name}") for licence, names in NAMES.items()
+              for name in [licence, licence.removesuffix("-only"), *names] for label in ("SPDX-License-Identifier", "License")]
+    later = [(licence, f"SPDX-License-Identifier: {licence.removesuffix('only')}or-later") for licence in NAMES if licence.endswith("-only")]
+    return stated + marked + [(licence.replace("-only", "-or-later"), line) for licence, line in later]
+
 
 def long_texts() -> list[tuple[str, str]]:
     """The licences in ``licence_files``, each also without the advice that follows its terms."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelab.llm.licence_texts import TEXTS, long_texts
+from featurelab.llm.licence_texts import TEXTS, long_texts, notices
 from featurelab.llm.tables import keep, small_side
 
 #: Words that count as the same, from the SPDX matching guidelines.
@@ -56,8 +56,8 @@ def body(lines: Column) -> Column:
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """The built-in table of licences: licence and text."""
-    return spark.createDataFrame(TEXTS + long_texts(), "licence string, text string")
+    """The built-in table of licences: licence and text, which is a whole licence or a line that names one."""
+    return spark.createDataFrame(TEXTS + long_texts() + notices(), "licence string, text string")
 
 
 def digests(known: DataFrame) -> DataFrame:

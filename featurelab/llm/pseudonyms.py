@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+#: Country codes have one digit (1 and 7), two in the ranges named here, else three.
+COUNTRY_CODE = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3}")
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
 
 
@@ -88,12 +90,19 @@ def _card(found: str, to) -> str | None:
 
 
 def _phone(found: str, to) -> str | None:
-    digits = re.sub(r"\D", "", found)
+    """The country code stays. Numbers in the form 212-555-0187, without one, belong to country 1.
+
+    So a number has one pseudonym, however it is written. A zero in brackets, dialled only within the country, stays too.
+    """
+    shape = found.replace("(0)", "(o)")
+    digits = re.sub(r"\D", "", shape)
     if not 8 <= len(digits) <= 15:
         return None
-    country = re.match(r"\+?(\d{1,3})(?=\D)|", found)[1] or "" if found[0] == "+" else ""
-    n = len(digits) - len(country)
-    return _refill(found, country + f"{to(f'phone{country}', int(digits[len(country):]), 10 ** n):0{n}d}")
+    country = COUNTRY_CODE.match(digits)[0] if found[0] == "+" else "1"
+    written = country if found[0] == "+" else ""
+    national = digits[len(written):]
+    n = len(national)
+    return _refill(shape, written + f"{to(f'phone{country}', int(national), 10 ** n):0{n}d}").replace("(o)", "(0)")
 
 
 def _address(found: str, to) -> str | None:
@@ -124,25 +133,22 @@ def _account(found: str, to) -> str | None:
 
 
 def _date(found: str, to) -> str | None:
-    """Year first; or day.month.year; or month/day/year, and day/month/year where only that can be meant."""
+    """Year first; or day.month.year; or month/day/year, and day/month/year where only that can be meant.
+
+    A date has one pseudonym in all notations. Days after the 12th stay after the 12th, and earlier ones
+    earlier, so that the pseudonym is read in the same order as the date.
+    """
     a, mark, b, _, c = re.split(r"([-/.])", found)
-    late = lambda x: dt.date.fromordinal(FIRST_DAY + x).day > 12
-    if len(a) == 4:
-        order, valid = (0, 1, 2), None
-    elif mark == ".":
-        order, valid = (2, 1, 0), None
-    elif int(a) > 12:
-        order, valid = (2, 1, 0), late
-    else:
-        order, valid = (2, 0, 1), None
+    order = (0, 1, 2) if len(a) == 4 else (2, 1, 0) if mark == "." or int(a) > 12 else (2, 0, 1)
     parts = [a, b, c]
     try:
-        day = dt.date(*(int(parts[i]) for i in order)).toordinal()
+        day = dt.date(*(int(parts[i]) for i in order))
     except ValueError:
         return None
-    if not FIRST_DAY <= day <= LAST_DAY:
+    if not FIRST_DAY <= day.toordinal() <= LAST_DAY:
         return None
-    new = dt.date.fromordinal(FIRST_DAY + to("date", day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, valid or (lambda _: True)))
+    alike = lambda x: (dt.date.fromordinal(FIRST_DAY + x).day > 12) == (day.day > 12)
+    new = dt.date.fromordinal(FIRST_DAY + to("date", day.toordinal() - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, alike))
     for i, value in zip(order, (new.year, new.month, new.day)):
         parts[i] = f"{value:0{len(parts[i])}d}"
     return mark.join(parts)

@@ -164,6 +164,17 @@ def test_licence_texts_are_found_in_other_spelling(spark):
     assert got[2]["notices"] == ["MIT"] and got[3]["digest"] is None and got[3]["notices"] == []
 
 
+def test_usual_notices_are_known(spark):
+    cases = {"This project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details": ["MIT"], "This project is licensed under the MIT License.": ["MIT"],
+             "// SPDX-License-Identifier: MIT": ["MIT"], "# SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0-or-later"],
+             'Licensed under the Apache License, Version 2.0 (the "License");': ["Apache-2.0"], "License: BSD-3-Clause": ["BSD-3-Clause"],
+             "The software is distributed under the terms of the GNU General Public License v3.0": ["GPL-3.0-only"],
+             "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"], "I got my driving licence under the old rules.": [], "MIT License": []}
+    docs = documents(spark, [f"Some words.\n{line}\nMore words." for line in cases])
+    got = {r["doc_id"]: r["notices"] for r in licences.find_licences(docs, licences.known_licences(spark)).collect()}
+    assert [got[i] for i in range(len(cases))] == list(cases.values())
+
+
 def test_long_licences_and_other_titles_are_known(spark):
     short, long = dict(reversed(licence_texts.TEXTS[:7])), dict(reversed(licence_texts.long_texts()))
     mit = short["MIT"].removeprefix("MIT License")
@@ -278,6 +289,24 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert again == [1] * len(values)
 
 
+def test_equal_values_in_other_notation_share_a_pseudonym():
+    """All numbers are made up."""
+    new = lambda value: pseudonyms.replace_values(value, pseudonyms.Permutation(b"key"))[0]
+    digits = lambda value: re.sub(r"\D", "", value)
+    american = [new(v) for v in ("+1 (212) 555-0187", "+12125550187", "212-555-0187", "(212) 555-0187")]
+    assert len({digits(v)[-10:] for v in american}) == 1 and all(digits(v)[0] == "1" for v in american[:2])
+    british = [new(v) for v in ("+44 20 7946 0958", "+442079460958", "+44 (0)20 7946 0958")]
+    assert len({digits(v.replace("(0)", "")) for v in british}) == 1 and british[0].startswith("+44 ") and "(0)" in british[2]
+    assert new("+49 30 1234567") != "+49 30 1234567" and new("+353 1 234 5678").startswith("+353 ")
+    for year, month, day in ((2019, 2, 28), (2019, 3, 4), (1999, 12, 13)):
+        y, m, d = map(int, new(f"{year}-{month:02}-{day:02}").split("-"))
+        assert new(f"{day:02}.{month:02}.{year}") == f"{d:02}.{m:02}.{y}" and new(f"{month:02}/{day:02}/{year}") == f"{m:02}/{d:02}/{y}"
+        if day > 12:
+            assert new(f"{day}/{month:02}/{year}") == f"{d}/{m:02}/{y}"
+    moved = [new(f"2021-{m:02}-{d:02}") for m in range(1, 13) for d in range(1, 29)]
+    assert len(set(moved)) == len(moved)
+
+
 def test_permutation_has_an_inverse_and_no_fixed_point():
     p = pseudonyms.Permutation(b"k")
     for size in (2, 3, 10, 97):
