@@ -12,7 +12,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featurelab.llm.tables import keep, small_side
@@ -29,28 +29,40 @@ ads-server.example/banner ads-click.example/track click-track.example/redirect p
 track-user.example/beacon spam-links.example/ link-farm.example/seo seo-spam.example/backlinks content-farm.example/page
 spam-blast.example/mail replica-watches.example/sale fake-rolex.example/cheap payday-loan.example/fast-cash
 quick-loan-cash.example/apply make-money-fast.example/ free-iphone-winner.example/claim crypto-doubler.example/invest
-www.casino.example/en/77 m.bets.example/de/12 pills.example/fr/450 blog.adult-fun.example/en/9 ads.example/es/31
-spam.example/en/818 win.example/en/5 tracking.example/en/64 torrent-cracks.example/download keygen-crack.example/serial free-cracked-games.example/ miracle-weight-loss.example/buy
+casino.example/roulette bets.example/deposit pills.example/cheap adult-fun.example/cams singles-tonight.example/hot ads.example/click
+spam.example/offer win.example/prize tracking.example/collect popups.example/ad blackjack.example/bonus mega-slots.example/spin
+torrent-cracks.example/download keygen-crack.example/serial free-cracked-games.example/ miracle-weight-loss.example/buy
 """.split()
 ORDINARY_URLS = """
 www.city-library.example/en/catalogue news.example/politics/2021 blog.gardening.example/roses m.weather.example/today
 docs.python-notes.example/tutorial www.university.example/research/physics museum.example/exhibitions/history
-recipes.example/soup/tomato www.railway.example/timetable forum.woodworking.example/thread/12 health.example/advice/sleep
-www.government.example/forms/tax school.example/timetable travel.example/italy/rome science.example/articles/345
-www.bakery.example/opening-hours blog.mathematics.example/primes encyclopedia.example/wiki/Otter m.news.example/sport
-www.theatre.example/programme hospital.example/departments www.orchestra.example/concerts/spring farm-museum.example/visit
-books.example/review/novel www.architecture.example/bridges music.example/lessons/piano www.cycling.example/routes
-history.example/en/medieval blog.travelnotes.example/de/berlin www.chemistry.example/fr/elements linux.example/manual
-www.restaurant.example/menu northern.example/en/12 thornton.example/en/310 hetherington.example/de/88 www.anderson.example/fr/5
-garden-club.example/plants www.sailing.example/routes castle.example/tours blog.knitting.example/patterns zoo.example/animals
-birds.example/sightings www.choir.example/en/44 observatory.example/stars m.cinema.example/today coffee.example/beans
-fishing.example/lakes www.geography.example/rivers hiking.example/trails/alps tennis.example/results blog.cheese.example/fr/brie
-www.insurance.example/contact furniture.example/tables hotel.example/rooms airport.example/arrivals market.example/fruit
-blog.parenting.example/de/3 www.psychology.example/journal library.example/es/books painting.example/oil cathedral.example/en/2
-ablethorpe.example/en/9 m.thistleton.example/en/71 ingleby.example/de/15 onderwell.example/fr/23 www.tisbury.example/en/406
-ashington.example/es/58 blog.trent-valley.example/en/19 rendlesham.example/en/3 stourton.example/fr/88 heathers.example/en/640
-eastbourne.example/es/41 blog.sheringham.example/en/7 m.winthorpe.example/en/95 redstone.example/en/620 www.leighton.example/en/33
+recipes.example/soup/tomato www.railway.example/timetable forum.woodworking.example/thread/12
+health.example/advice/sleep www.government.example/forms/tax school.example/timetable travel.example/italy/rome
+science.example/articles/345 www.bakery.example/opening-hours blog.mathematics.example/primes
+encyclopedia.example/wiki/Otter m.news.example/sport www.theatre.example/programme hospital.example/departments
+www.orchestra.example/concerts/spring farm-museum.example/visit books.example/review/novel
+www.architecture.example/bridges music.example/lessons/piano www.cycling.example/routes history.example/en/medieval
+blog.travelnotes.example/de/berlin www.chemistry.example/fr/elements linux.example/manual www.restaurant.example/menu
+garden-club.example/plants www.sailing.example/routes castle.example/tours blog.knitting.example/patterns
+zoo.example/animals birds.example/sightings observatory.example/stars m.cinema.example/today coffee.example/beans
+fishing.example/lakes www.geography.example/rivers hiking.example/trails/alps tennis.example/results
+blog.cheese.example/fr/brie www.insurance.example/contact furniture.example/tables hotel.example/rooms
+airport.example/arrivals market.example/fruit www.psychology.example/journal library.example/es/books
+painting.example/oil
 """.split()
+#: Everyday words of which ordinary host names are made for training, in pairs.
+HOST_WORDS = """
+anchor apple autumn bakery barn bell birch bread bridge brother canal candle carpenter castle cedar chapel church clay clinic
+coast copper corner cotton county dairy dentist doctor engine evening father feather ferry field forest fountain furniture
+garden gather glass granite grocer harbour heather heritage hill history house island journal kitchen ladder lantern leather
+library linen lumber market meadow mill morning mother mountain museum music north oak ocean office orchard other paper parish
+pepper pottery printer quarry railway rather region river saddle salon school science shepherd silver smith south station
+stone street summer tailor theatre thatch therapy thimble thistle thorn thread thunder timber together tower town tutor valley
+village walnut water weather weaver wheel winter wool worth
+""".split()
+#: Paths and host prefixes that tell nothing; both kinds of sites are trained with all of them.
+PLAIN_PATHS = ["", "en/1", "de/1", "fr/1", "es/1", "news/1", "index.html"]
+PREFIXES = ["", "www.", "m.", "blog."]
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
@@ -100,19 +112,30 @@ def _grams() -> Column:
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The built-in training table: url and label (1 unwanted, 0 ordinary)."""
-    rows = [(f"https://{u}", 1.0) for u in UNWANTED_URLS] + [(f"https://{u}", 0.0) for u in ORDINARY_URLS]
+    """The built-in training table: url and label (1 unwanted, 0 ordinary).
+
+    Besides the listed URLs it has their hosts, and hosts made of everyday words, with plain paths and prefixes. These are
+    dealt alike to both kinds, so that the model judges by names and telling paths.
+    """
+    made = [f"{a}{mark}{b}.example" for step, mark in ((7, "-"), (31, "")) for a, b in zip(HOST_WORDS, HOST_WORDS[step:] + HOST_WORDS[:step])]
+    rows = []
+    for label, urls, more in ((1.0, UNWANTED_URLS, []), (0.0, ORDINARY_URLS, made)):
+        hosts = [u.split("/")[0].removeprefix("www.").removeprefix("m.").removeprefix("blog.") for u in urls] + more
+        plain = [f"{PREFIXES[(i + j) % len(PREFIXES)]}{h}/{PLAIN_PATHS[(i + 3 * j) % len(PLAIN_PATHS)]}"
+                 for i, h in enumerate(hosts) for j in range(len(PREFIXES))]
+        rows += [(f"https://{u}", label) for u in urls + plain]
     return spark.createDataFrame(rows, "url string, label double")
 
 
 def fit_url_model(labelled: DataFrame, buckets: int = 1 << 16) -> PipelineModel:
-    """Fit the regression on labelled URLs (columns url and label)."""
+    """Fit the regression on labelled URLs (columns url and label). Both labels weigh the same, however many rows they have."""
     host, path = split_url(F.col("url"))
     rows = labelled.select("label", host.alias("host"), path.alias("path")).withColumn("grams", _grams())
-    rows = keep(rows.coalesce(1), "labelled-urls")
+    share = F.avg("label").over(Window.partitionBy())  # the labelled table is small
+    rows = keep(rows.coalesce(1).withColumn("weight", F.when(F.col("label") == 1, 0.5 / share).otherwise(0.5 / (1 - share))), "labelled-urls")
     return Pipeline(stages=[
         HashingTF(inputCol="grams", outputCol="features", numFeatures=buckets, binary=True),
-        LogisticRegression(regParam=0.01, standardization=False, maxIter=50),
+        LogisticRegression(weightCol="weight", regParam=0.01, standardization=False, maxIter=50),
     ]).fit(rows)
 
 

@@ -261,6 +261,29 @@ def test_rare_languages_are_learned_from_a_bounded_sample(spark):
     assert model.languages == ["aa", "zz"] and model.predict("zyx wvu")[0] == "zz"
 
 
+def test_url_model_on_other_urls(spark):
+    """Made-up URLs that are not in the training table."""
+    unwanted = """
+mega-slots-palace.example/roulette blackjack-king.example/deposit-bonus cheap-viagra.example/order/now hot-singles-cams.example/tonight
+www.sexy-videos.example/free adserv.example/banner/728x90 pixel-tracker.example/collect get-rich-quick.example/crypto payday-cash.example/loan
+fake-watches-store.example/rolex keygen-download.example/crack torrent-free-movies.example/watch slim-fast-pills.example/discount jackpot-lottery.example/winner
+seo-backlinks-shop.example/buy poker-bonus.example/signup betting-odds.example/live porn-tube.example/hd m.casino-bonus.example/de/3 popups.example/ad/click
+""".split()
+    ordinary = """
+www.city-council.example/planning/applications api-docs.example/v2/reference cooking-at-home.example/pasta/carbonara shop.bicycles.example/helmets
+www.dentist-smith.example/appointments village-school.example/calendar/2020 github-pages.example/readme news-daily.example/world/europe/story-123
+physics.university.example/lecture/3 railway-museum.example/visit/tickets mueller-gmbh.example/de/kontakt librairie.example/fr/romans
+www.bank.example/accounts/savings weather-today.example/forecast/london blog.jane.example/2019/05/my-garden wiki.example/Photosynthesis
+forum.cars.example/t/engine-noise/884 hotel-alpina.example/en/rooms kaltenberg.example/en/44 quorvath.example/es/6
+""".split()
+    pages = spark.createDataFrame([(f"https://{u}", kind) for kind, urls in (("block", unwanted), ("allow", ordinary)) for u in urls],
+                                  "url string, kind string")
+    rules = spark.createDataFrame([], "host string, path string, verdict string")
+    judged = url_filter.judge_urls(pages, rules, url_filter.fit_url_model(url_filter.labelled_urls(spark))).collect()
+    wrong = [r["url"] for r in judged if r["verdict"] != r["kind"]]
+    assert len(judged) == 40 and len(wrong) <= 4 and not {u.removeprefix("https://") for u in wrong} & set(ordinary), wrong
+
+
 def test_url_rules_and_model(spark):
     urls = ["https://Shop.Example.com/en/1?q=/x#y", "http://www.example.com/en/2", "http://example.com", "ftp://b.net/es/x", None,
             "no scheme", "https://mega-casino-slots.example/bonus", "https://village-library.example/books", "http://a.net/fr"]
