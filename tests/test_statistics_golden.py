@@ -131,3 +131,9 @@ def test_logit_separation(spark):
     df = spark.createDataFrame([(float(i), int(i > 4)) for i in range(10)], "x double, y int")
     r = one(significance.logit_screen(df, ["x"], "y"))
     assert r["converged"] is False and r["z"] is None
+
+
+def test_matrices_of_a_single_continuous_predictor(small):
+    found = {(r["kind"], r["row_name"], r["column_name"]): r["value"] for r in asc.association_matrix(small, ["x"], ["a", "b"]).collect()}
+    assert found[("r", "x", "x")] == 1 and ("eta", "a", "x") in found and len(found) == 5
+    assert asc.pearson_pairs(small, ["x"]).collect() == []
