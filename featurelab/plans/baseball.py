@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from featurelab.functions.exprs import ratio
 from featurelab.operators import matchup as mu
 from featurelab.operators import rates
+from featurelab.operators.order import deal, tasks_for
 from featurelab.sources.sinks import export_delimited, fresh_folder, materialize
 from featurelab.sources.tables import read_table
 
@@ -34,7 +35,13 @@ def distinct_batter_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     One shuffle serves the de-duplication, the per-game aggregates and the join
     to ``game``, because each of them is clustered on game id.
     """
-    return read_table(spark, data_dir, "batter_counts").repartition("game_id").distinct()
+    rows = read_table(spark, data_dir, "batter_counts")
+    return deal(rows, tasks_for(rows), "game_id").distinct()
+
+
+def batter_tasks(spark: SparkSession, data_dir: str) -> int:
+    """The number of tasks for the batter feed."""
+    return tasks_for(read_table(spark, data_dir, "batter_counts"))
 
 
 def batter_games(spark: SparkSession, data_dir: str, dated_only: bool = True) -> DataFrame:
@@ -45,7 +52,8 @@ def batter_games(spark: SparkSession, data_dir: str, dated_only: bool = True) ->
 
 
 def distinct_pitching_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "team_pitching_counts").repartition("game_id").distinct()
+    rows = read_table(spark, data_dir, "team_pitching_counts")
+    return deal(rows, tasks_for(rows), "game_id").distinct()
 
 
 # ---------------------------------------------------------------------------
