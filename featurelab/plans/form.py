@@ -20,7 +20,7 @@ from featurelab.operators.asof import known_trailing_sums
 from featurelab.operators.cross_products import pair_grid_scores, select_predictors
 from featurelab.operators.prepare import complete_cases
 from featurelab.operators.strength import period_strengths
-from featurelab.plans.baseball import (DAYS, distinct_batter_rows, distinct_pitching_rows, lineup_form_features,
+from featurelab.plans.baseball import (DAYS, batter_tasks, distinct_batter_rows, distinct_pitching_rows, lineup_form_features,
                                        pregame_matchup_features)
 from featurelab.sources.sinks import fresh_folder, materialize, write_report
 from featurelab.sources.tables import read_table
@@ -86,7 +86,8 @@ def pregame_known_batting_average(spark: SparkSession, data_dir: str, days: int
     """Each batter's trailing average as known when the game began, beside the final one with late rows."""
     game = read_table(spark, data_dir, "game").where("local_date is not null").select("game_id", F.col("local_date").alias("start"))
     rows = distinct_batter_rows(spark, data_dir).join(game, "game_id")
-    sums = known_trailing_sums(rows, "batter", "game_id", "start", "loaded_at", ["hit", "at_bat"], days)
+    sums = known_trailing_sums(rows, "batter", "game_id", "start", "loaded_at", ["hit", "at_bat"], days,
+                               tasks=batter_tasks(spark, data_dir))
     return sums.select("batter", "game_id", F.to_date("start").alias("local_date"), "known_rows",
                        (F.col("final_rows") - F.col("known_rows")).alias("late_rows"),
                        ratio("known_hit", "known_at_bat").alias("known_ba"), ratio("final_hit", "final_at_bat").alias("final_ba"))

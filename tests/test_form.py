@@ -144,6 +144,12 @@ def logistic(x, y, penalty):
     return w
 
 
+def test_known_average_moves_rows_few_times(spark, sf001):
+    found = form.pregame_known_batting_average(spark, sf001)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= 8
+
+
 def test_strengths_and_ablation(spark, sf001, tmp_path):
     result = form.win_forecast_ablation(spark, sf001, f"{tmp_path}").toPandas().set_index("groups")
     games = spark.read.parquet(f"{tmp_path}/strength/games").toPandas()
