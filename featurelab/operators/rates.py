@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurelab.functions.exprs import col_of, ratio
+from featurelab.operators.order import deal
 
 ROWS = "_rows"
 
@@ -100,22 +101,27 @@ def span_sums(daily: DataFrame, entity: str, date: str, values: Sequence[str], s
 
 def trailing_sums(df: DataFrame, entity: str, date: str, values: Sequence[str], days: int = 100,
                   event: str | None = None, where: Column | None = None,
-                  keep_empty: bool = False, count_out: str = "n_prior") -> DataFrame:
+                  keep_empty: bool = False, count_out: str = "n_prior", tasks: int | None = None) -> DataFrame:
     """Per (entity, event), or per (entity, date) without ``event``: sums over the frame.
 
     The frame holds the entity's rows (passing ``where``) dated ``d - days`` to
     ``d - 1``.  ``count_out`` is the number of such rows; rows with an empty
     frame are dropped unless ``keep_empty``.  Events are first collapsed to
     one row each and then to days, so partial aggregation runs before each
-    shuffle and the window sees one row per entity-day.
+    shuffle and the window sees one row per entity-day.  ``tasks`` is the number
+    of parts for each shuffle; give it for large inputs, to bound a task's memory.
     """
     if event is not None:
         per_event = daily_totals(df, [entity, event], date, values, where)
+        if tasks:
+            per_event = deal(per_event, tasks, entity, date)
         daily = per_event.groupBy(entity, date).agg(
             *[F.sum(F.col(v)).alias(v) for v in values], F.sum(F.col(ROWS)).alias(ROWS)
         )
     else:
-        daily = daily_totals(df, [entity], date, values, where)
+        daily = daily_totals(deal(df, tasks, entity, date) if tasks else df, [entity], date, values, where)
+    if tasks:
+        daily = deal(daily, tasks, entity)
     framed = trailing_window(daily, entity, date, list(values), days)
     if event is not None:
         keys = per_event.select(entity, event, date)
@@ -127,14 +133,14 @@ def trailing_sums(df: DataFrame, entity: str, date: str, values: Sequence[str],
 
 def rolling_rate(df: DataFrame, entity: str, date: str, num: str, den: str, days: int = 100,
                  event: str | None = None, history_where: Column | None = None,
-                 out: str = "rolling_rate") -> DataFrame:
+                 out: str = "rolling_rate", tasks: int | None = None) -> DataFrame:
     """Trailing rate Σnum / Σden over the entity's earlier ``days`` days, per event (or day).
 
     Without ``history_where`` every earlier row counts (a frame holding only
     den = 0 gives a NULL rate); with it only passing rows count and a frame
     without such rows drops the event.
     """
-    sums = trailing_sums(df, entity, date, [num, den], days, event=event, where=history_where)
+    sums = trailing_sums(df, entity, date, [num, den], days, event=event, where=history_where, tasks=tasks)
     keys = [entity] + ([event] if event else []) + [date]
     return sums.select(*keys, ratio(num, den).alias(out))
 

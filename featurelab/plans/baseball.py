@@ -126,7 +126,7 @@ def daily_rolling_batting_average(spark: SparkSession, data_dir: str, days: int
     """Per batter and game day: the trailing average over earlier rows with at-bats."""
     b = batter_games(spark, data_dir)
     return rates.rolling_rate(b, "batter", "local_date", "hit", "at_bat", days,
-                              history_where=F.col("at_bat") > 0, out="roll_100_stat")
+                              history_where=F.col("at_bat") > 0, out="roll_100_stat", tasks=batter_tasks(spark, data_dir))
 
 
 DAILY_ROLLING_BATTING_AVERAGE_SQL = """
