@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featurelab.operators.order import deal, tasks_for
 from featurelab.operators.prepare import duplicate_keys, first_failure
 from featurelab.sources.sinks import fresh_folder, materialize
 from featurelab.sources.tables import read_table
@@ -104,7 +105,7 @@ def batter_rules(known: F.Column) -> list:
 
 def validate_batter_rows(batter_counts: DataFrame, game: DataFrame) -> DataFrame:
     """Distinct batter rows, each with the first rule it breaks (``reason``, NULL when clean)."""
-    distinct = batter_counts.repartition("game_id").distinct()
+    distinct = deal(batter_counts, tasks_for(batter_counts), "game_id").distinct()
     joined = distinct.join(_known_games(game), "game_id", "left")
     return joined.select(*BATTER_COLUMNS, first_failure(batter_rules(F.col("_known"))).alias("reason"))
 
