@@ -464,10 +464,11 @@ def lookback_span_study(spark: SparkSession, data_dir: str, spans: tuple[int, ..
     if_eligible = lambda c: F.coalesce(F.sum(F.when(eligible, c)), F.lit(0)).cast("long")
     total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long")
     # All rows of a batter's day share one average, so their sums are enough to score it.
-    daily = batter_games(spark, data_dir).groupBy("batter", "local_date").agg(
+    tasks = batter_tasks(spark, data_dir)
+    daily = deal(batter_games(spark, data_dir), tasks, "batter", "local_date").groupBy("batter", "local_date").agg(
         total("hit").alias("hits"), total("at_bat").alias("at_bats"), F.count("hit").alias("hit_rows"),
         if_eligible(F.lit(1)).alias("n"), if_eligible(F.col("hit")).alias("scored_hits"), if_eligible(F.col("at_bat")).alias("scored_at_bats"))
-    sums = rates.span_sums(daily, "batter", "local_date", ["hits", "at_bats", "hit_rows"], spans)
+    sums = rates.span_sums(deal(daily, tasks, "batter"), "batter", "local_date", ["hits", "at_bats", "hit_rows"], spans)
     average = {k: F.when(F.col(f"hit_rows_{k}") > 0, ratio(f"hits_{k}", f"at_bats_{k}")) for k in spans}
     rows = sums.where("n > 0").select("n", "scored_hits", "scored_at_bats", F.lit(True).alias("all"), *[p.alias(f"p_{k}") for k, p in average.items()])
     scored = reduce(lambda a, b: a & b, [F.col(f"p_{k}").isNotNull() for k in spans])
