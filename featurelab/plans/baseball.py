@@ -189,7 +189,8 @@ GROUP BY k.batter, k.game_id
 
 def latest_dated_game(spark: SparkSession, data_dir: str) -> int | None:
     """The batter-feed game with the latest date (ties to the lowest id): a default export target."""
-    row = (batter_games(spark, data_dir).select("game_id", "local_date")
+    played = read_table(spark, data_dir, "batter_counts").select("game_id").distinct()
+    row = (rates.attach_event_date(played, read_table(spark, data_dir, "game"), dated_only=True)
            .orderBy(F.col("local_date").desc(), F.col("game_id").asc()).first())
     return None if row is None else int(row["game_id"])
 
@@ -210,7 +211,8 @@ def single_game_rolling_export(spark: SparkSession, data_dir: str, game_id: int
     src = os.path.join(out_dir, "source")
     if game_id is None:
         game_id = latest_dated_game(spark, data_dir)
-    bc = spark.read.parquet(os.path.join(src, "batter_counts")).repartition("game_id").distinct()
+    bc = spark.read.parquet(os.path.join(src, "batter_counts"))
+    bc = deal(bc, tasks_for(bc), "game_id").distinct()
     game = spark.read.parquet(os.path.join(src, "game"))
     b = rates.attach_event_date(bc, game, dated_only=True)
     result = rates.rolling_rate_at(b, "batter", "local_date", "hit", "at_bat", "game_id",
