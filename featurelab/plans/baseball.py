@@ -105,7 +105,7 @@ def rolling_batting_average(spark: SparkSession, data_dir: str, days: int = DAYS
     """Per batter and game: hits / at-bats over all the batter's rows of the previous ``days`` days."""
     b = batter_games(spark, data_dir)
     return rates.rolling_rate(b, "batter", "local_date", "hit", "at_bat", days,
-                              event="game_id", out="rolling_ba")
+                              event="game_id", out="rolling_ba", tasks=batter_tasks(spark, data_dir))
 
 
 # The oracle is an interval self-join, a different route from the window.
@@ -508,9 +508,9 @@ def lineup_form_features(spark: SparkSession, data_dir: str, out_dir: str | None
     The table replaces an earlier one in ``out_dir`` and is read back.
     """
     out_dir = out_dir or fresh_folder(spark, "lineup_form_features")
-    b = batter_games(spark, data_dir)
-    form = rates.rolling_rate(b, "batter", "local_date", "hit", "at_bat", days, event="game_id", out="rolling_ba")
-    lineups = b.select("game_id", "team_id", "batter").distinct().join(
+    b, tasks = batter_games(spark, data_dir), batter_tasks(spark, data_dir)
+    form = rates.rolling_rate(b, "batter", "local_date", "hit", "at_bat", days, event="game_id", out="rolling_ba", tasks=tasks)
+    lineups = deal(b.select("game_id", "team_id", "batter").distinct(), tasks, "batter", "game_id").join(
         form.select("batter", "game_id", "rolling_ba"), ["batter", "game_id"], "left")
     lineups = lineups.groupBy("game_id", "team_id").agg(
         F.count("*").alias("batters"), F.count("rolling_ba").alias("rated"), F.avg("rolling_ba").alias("form"))
