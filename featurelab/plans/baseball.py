@@ -167,8 +167,9 @@ def batting_average_tables(spark: SparkSession, data_dir: str, out_dir: str | No
     daily = rates.rolling_rate(dated, "batter", "local_date", "hit", "at_bat", days,
                                history_where=with_ab, out="roll_100_stat")
     materialize(daily, os.path.join(out_dir, "diff_100_stats"))
-    per_game = rates.rolling_rate(dated, "batter", "local_date", "hit", "at_bat", days,
-                                  event="game_id", history_where=with_ab, out="roll_100_stat")
+    # All games of a batter's day share the day's average.
+    per_game = dated.select("batter", "game_id", "local_date").distinct().join(
+        spark.read.parquet(os.path.join(out_dir, "diff_100_stats")), ["batter", "local_date"])
     materialize(per_game.select("batter", "game_id", "roll_100_stat"),
                 os.path.join(out_dir, "avg_100_stats"))
     return spark.read.parquet(os.path.join(out_dir, "avg_100_stats"))
