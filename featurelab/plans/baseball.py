@@ -165,7 +165,7 @@ def batting_average_tables(spark: SparkSession, data_dir: str, out_dir: str | No
     materialize(annual, os.path.join(out_dir, "annual_bat_avg"))
     with_ab = F.col("at_bat") > 0
     daily = rates.rolling_rate(dated, "batter", "local_date", "hit", "at_bat", days,
-                               history_where=with_ab, out="roll_100_stat")
+                               history_where=with_ab, out="roll_100_stat", tasks=batter_tasks(spark, data_dir))
     materialize(daily, os.path.join(out_dir, "diff_100_stats"))
     # All games of a batter's day share the day's average.
     per_game = dated.select("batter", "game_id", "local_date").distinct().join(
@@ -451,10 +451,11 @@ def rolling_batting_average_job(spark: SparkSession, data_dir: str, out_dir: str
     model = Pipeline(stages=[RollingRate(days=days)]).fit(b)
     model.write().overwrite().save(os.path.join(out_dir, "pipeline"))
     result = PipelineModel.load(os.path.join(out_dir, "pipeline")).transform(b)
-    result.orderBy("batter", "game_id").show(25)
     materialize(result, os.path.join(out_dir, "rolling"))
     b.unpersist()
-    return spark.read.parquet(os.path.join(out_dir, "rolling"))
+    stored = spark.read.parquet(os.path.join(out_dir, "rolling"))
+    stored.orderBy("batter", "game_id").show(25)
+    return stored
 
 
 def lookback_span_study(spark: SparkSession, data_dir: str, spans: tuple[int, ...] = (7, 15, 30, 60, 100, 200, 365, 1000)) -> DataFrame:
