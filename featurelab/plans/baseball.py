@@ -45,8 +45,11 @@ def batter_tasks(spark: SparkSession, data_dir: str) -> int:
 
 
 def batter_games(spark: SparkSession, data_dir: str, dated_only: bool = True) -> DataFrame:
-    """Distinct batter rows with their game's calendar date (``local_date``)."""
-    game = read_table(spark, data_dir, "game")
+    """Distinct batter rows with their game's calendar date (``local_date``).
+
+    The games are dealt like the rows, so that no task holds all of them.
+    """
+    game = read_table(spark, data_dir, "game").hint("shuffle_hash")
     return rates.attach_event_date(distinct_batter_rows(spark, data_dir), game,
                                    dated_only=dated_only)
 

@@ -10,3 +10,8 @@ def test_tasks_grow_with_the_feed(spark, sf001, monkeypatch):
     monkeypatch.setattr(order, "TASK_ROWS", 500)
     rows = spark.read.parquet(f"{sf001}/batter_counts.parquet").count()
     assert baseball.distinct_batter_rows(spark, sf001).rdd.getNumPartitions() == -(-rows // 500) > 8
+
+
+def test_no_task_holds_all_games(spark, sf001):
+    plan = baseball.batter_games(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Broadcast" not in plan
