@@ -16,7 +16,8 @@ def period_strengths(games: DataFrame) -> DataFrame:
     s = 1 for a home win, else -1. Teams without earlier games have strength 0 and no row.
 
     All periods are fitted in one run, as separate coefficients of one regression over counts of equal games. The
-    driver holds one number for each team and period.
+    driver holds one number for each team and period. Games of a period and of teams with near numbers lie together, so a
+    task's gradient is nearly all zeros outside a small part, and hardly takes room when the steps send it on.
     """
     spark = games.sparkSession
     periods = [r[0] for r in games.select("period").distinct().orderBy("period").collect()]
@@ -36,7 +37,7 @@ def period_strengths(games: DataFrame) -> DataFrame:
              .join(sides.select(F.col("team").alias("away"), F.col("team_no").alias("away_no")), "away")
              .where(F.col("period_no") < len(periods) - 1)
              .select("home_no", "away_no", "won", "n", F.explode(F.sequence(F.col("period_no") + 1, F.lit(len(periods) - 1))).alias("fit"))
-             .groupBy("fit", "home_no", "away_no", "won").agg(F.sum("n").cast("double").alias("weight")))
+             .repartitionByRange("fit", "home_no").groupBy("fit", "home_no", "away_no", "won").agg(F.sum("n").cast("double").alias("weight")))
     size = width * len(periods)
 
     @F.udf(VectorUDT())

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from featurelab.operators import association, cross_products
+from featurelab.operators import association, cross_products, strength
 from featurelab.plans import form
 
 from helpers import compare_with_sql
@@ -74,6 +74,15 @@ def test_pair_scores_equal_brute_force(wide, tmp_path, monkeypatch, memory):
         np.testing.assert_allclose(got[pair], want[pair], rtol=1e-10)
 
 
+def test_pair_scores_of_a_response_with_many_values(wide, tmp_path):
+    frame, df = wide
+    frame = frame.assign(y=frame["c"].fillna(0) % 7)
+    df = df.withColumn("y", F.coalesce("c", F.lit(0.0)) % 7)
+    got = {(r[0], r[1]): r[2:] for r in cross_products.pair_grid_scores(df, list("abd"), "y", f"{tmp_path}/codes").collect()}
+    for pair, want in brute_force_scores(frame, list("abd")).items():
+        np.testing.assert_allclose(got[pair], want, rtol=1e-8)
+
+
 def explained(x, y):
     design = np.c_[np.ones(len(x)), x]
     off = y - design @ np.linalg.lstsq(design, y, rcond=None)[0]
@@ -170,3 +179,23 @@ def test_strengths_and_ablation(spark, sf001, tmp_path):
         w = logistic(design(train), train["HomeTeamWins"].to_numpy(float), np.array([0.0] + [1.0] * len(columns)))
         sign = 2 * test["HomeTeamWins"].to_numpy(float) - 1
         np.testing.assert_allclose(result.loc[groups, "log_loss"], np.log1p(np.exp(-sign * (design(test) @ w))).mean(), rtol=1e-6)
+
+
+def test_each_task_of_the_strengths_has_few_periods(spark, monkeypatch):
+    """Made-up games: 30 teams in six months."""
+    fit, blocks = strength.LogisticRegression.fit, set()
+
+    def watched(self, rows):
+        parts = rows.select(F.spark_partition_id(), "features").collect()
+        blocks.update((part, int(features.indices[0]) // 31) for part, features in parts)
+        return fit(self, rows)
+
+    monkeypatch.setattr(strength.LogisticRegression, "fit", watched)
+    games = spark.createDataFrame([(m, h, a, (h * a + m) % 2) for m in range(6) for h in range(30) for a in range(30) if h != a],
+                                  "period int, home long, away long, won int")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert strength.period_strengths(games).count() > 5 * 30
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert 5 <= len(blocks) <= 5 + 8
