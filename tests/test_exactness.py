@@ -79,3 +79,12 @@ def test_cuts_by_rank_are_exact(spark, monkeypatch, repeated):
     found = cut_at_ranks(spark.createDataFrame(rows, "a int, b string"), ["a", "b"], ranks, "cuts").collect()
     expected = [(a, b, sum(r <= i for r in ranks)) for i, (a, b) in enumerate(sorted(rows), 1)]
     assert sorted(map(tuple, found)) == expected
+
+
+def test_many_ranks_are_found_in_one_pass(spark, monkeypatch):
+    passes, split = [], order._split_points
+    monkeypatch.setattr(order, "_split_points", lambda *a: passes.append(1) or split(*a))
+    ranks = list(range(1, 100_000, 600))
+    found = cut_at_ranks(spark.range(100_000), ["id"], ranks, "cuts")
+    assert found.where("cuts != floor(id / 600) + 1").count() == 0
+    assert len(passes) == 1
