@@ -61,6 +61,14 @@ def test_averages_follow_the_stream_across_a_restart(spark, season, tmp_path):
     assert found == sorted(map(tuple, baseball.rolling_batting_average(spark, season).collect()), key=str)
 
 
+def test_averages_over_all_history_take_no_row_for_each_day_of_the_span(spark, season, tmp_path):
+    rows, days = spark.read.parquet(os.path.join(season, "batter_counts.parquet")), 200_000
+    rows.repartition(2, "game_id").write.parquet(str(tmp_path / "feed"))
+    found = streaming_jobs.rolling_from_stream(spark, str(tmp_path / "feed"), season, str(tmp_path / "out"), days, files_per_batch=2)
+    expected = baseball.rolling_batting_average(spark, season, days)
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+
+
 def test_training_table_follows_both_streams_across_a_restart(spark, season, tmp_path):
     run = lambda: streaming_jobs.matchup_from_streams(spark, str(tmp_path / "team_pitching_counts"), str(tmp_path / "boxscore"),
                                                       season, str(tmp_path / "out"))
