@@ -145,6 +145,28 @@ def rolling_rate(df: DataFrame, entity: str, date: str, num: str, den: str, days
     return sums.select(*keys, ratio(num, den).alias(out))
 
 
+def rated_rows(df: DataFrame, entity: str, date: str, num: str, den: str, days: int, busy: Sequence, tasks: int,
+               out: str = "rolling_rate") -> DataFrame:
+    """``df`` with each row's trailing rate Σnum / Σden over the entity's earlier ``days`` days; NULL without such rows.
+
+    Rows move once, to the other rows of their entity. Only entities named in ``busy``, with too many rows for one task, are summed
+    by day first. ``num`` and ``den`` are whole numbers; the other columns are kept.
+    """
+    known = f"_{num}_known"
+    values = [num, den, known]
+    rate = F.when(F.col(entity).isNotNull() & (F.col(f"{known}_{days}") > 0), ratio(f"{num}_{days}", f"{den}_{days}")).alias(out)
+    kept = [c for c in df.columns if c not in (num, den)]
+    df = df.withColumn(known, F.col(num).isNotNull().cast("long"))
+    is_busy = F.coalesce(F.col(entity).isin(list(busy)), F.lit(False))
+    own = span_sums(deal(df.where(~is_busy), tasks, entity), entity, date, values, [days]).select(*kept, rate)
+    if not busy:
+        return own
+    crowded = df.where(is_busy)
+    daily = crowded.groupBy(entity, date).agg(*[F.sum(v).alias(v) for v in values])
+    by_day = span_sums(daily, entity, date, values, [days]).select(entity, date, rate)
+    return own.unionByName(crowded.select(*kept).join(by_day, [entity, date]))
+
+
 def rolling_rate_at(df: DataFrame, entity: str, date: str, num: str, den: str, event: str,
                     event_value, days: int = 100, out: str = "rolling_rate") -> DataFrame:
     """The trailing rate of the entities taking part in one event, before that event.

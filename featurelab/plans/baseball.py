@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from featurelab.functions.exprs import ratio
 from featurelab.operators import matchup as mu
 from featurelab.operators import rates
-from featurelab.operators.order import deal, tasks_for
+from featurelab.operators.order import busy_values, deal, tasks_for
 from featurelab.sources.sinks import export_delimited, fresh_folder, materialize
 from featurelab.sources.tables import read_table
 
@@ -513,10 +513,10 @@ def lineup_form_features(spark: SparkSession, data_dir: str, out_dir: str | None
     The table replaces an earlier one in ``out_dir`` and is read back.
     """
     out_dir = out_dir or fresh_folder(spark, "lineup_form_features")
-    b, tasks = batter_games(spark, data_dir), batter_tasks(spark, data_dir)
-    form = rates.rolling_rate(b, "batter", "local_date", "hit", "at_bat", days, event="game_id", out="rolling_ba", tasks=tasks)
-    lineups = deal(b.select("game_id", "team_id", "batter").distinct(), tasks, "batter", "game_id").join(
-        form.select("batter", "game_id", "rolling_ba"), ["batter", "game_id"], "left")
+    players = batter_games(spark, data_dir).groupBy("game_id", "batter", "team_id", "local_date").agg(
+        F.sum("hit").alias("hit"), F.sum("at_bat").alias("at_bat"))
+    busy = busy_values(read_table(spark, data_dir, "batter_counts"), "batter")
+    lineups = rates.rated_rows(players, "batter", "local_date", "hit", "at_bat", days, busy, batter_tasks(spark, data_dir), "rolling_ba")
     lineups = lineups.groupBy("game_id", "team_id").agg(
         F.count("*").alias("batters"), F.count("rolling_ba").alias("rated"), F.avg("rolling_ba").alias("form"))
     materialize(lineups, os.path.join(out_dir, "lineups"))
