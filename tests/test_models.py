@@ -157,3 +157,31 @@ def test_approximations_within_stated_error(spark, sf01):
         for p, name in [(0.25, "q1"), (0.5, "median"), (0.75, "q3")]:
             got = q[c][name]
             assert (v < got).sum() <= p * n + 0.01 * n and (v <= got).sum() >= p * n - 0.01 * n
+
+
+def test_points_in_their_cell_are_not_compared_with_all_boxes(monkeypatch):
+    """Made-up points in three dimensions."""
+    random = np.random.default_rng(5)
+    rows, asked = random.normal(size=(4000, 3)), random.normal(size=(2000, 3))
+    cells = neighbours.Cells.of(rows, 100)
+    leaf = cells.find(rows)
+    used = np.unique(leaf)
+    ends = lambda end: np.array([end(rows[leaf == c], axis=0) for c in used])
+    boxes = neighbours.Boxes(used, ends(np.min), ends(np.max), np.bincount(leaf)[used])
+    expected, compared, nearest = used[boxes.nearest(asked).argmin(axis=1)], [], neighbours.Boxes.nearest
+
+    def counted(self, points):
+        compared.append(len(points))
+        return nearest(self, points)
+
+    monkeypatch.setattr(neighbours.Boxes, "nearest", counted)
+    np.testing.assert_array_equal(boxes.home(asked, cells.find(asked)), expected)
+    assert sum(compared) < len(asked) / 4
+
+
+def test_forest_keeps_the_places_of_rows(spark, monkeypatch):
+    """Made-up rows with one feature."""
+    made, forest = [], models.RandomForestClassifier
+    monkeypatch.setattr(models, "RandomForestClassifier", lambda **given: made.append(forest(**given)) or made[-1])
+    models.fit_random_forest(spark.createDataFrame([(float(i), str(i % 2)) for i in range(20)], "x double, y string"), ["x"], "y", 2, 2)
+    assert made[0].getCacheNodeIds()
