@@ -21,7 +21,9 @@ def period_strengths(games: DataFrame) -> DataFrame:
     """
     spark = games.sparkSession
     periods = [r[0] for r in games.select("period").distinct().orderBy("period").collect()]
-    teams = [r[0] for r in games.select(F.explode(F.array("home", "away")).alias("team")).distinct().orderBy("team").collect()]
+    sides = games.select("period", F.explode(F.array("home", "away")).alias("team"))
+    began = dict(map(tuple, sides.groupBy("team").agg(F.min("period")).orderBy("team").collect()))
+    teams = list(began)
     schema = games.select("period", F.col("home").alias("team"), F.lit(0.0).alias("strength")).schema
     for field in schema:
         field.nullable = True
@@ -54,4 +56,4 @@ def period_strengths(games: DataFrame) -> DataFrame:
         rows.unpersist()
     found = fitted.coefficients.toArray().reshape(len(periods), width)
     return spark.createDataFrame([(p, t, float(x)) for p, line in zip(periods, found) for t, x in zip([None, *teams], line)
-                                  if t is None or x != 0], schema)
+                                  if t is None or began[t] < p], schema)
